@@ -1,0 +1,33 @@
+"""Join helpers that keep broadcast behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup side, in rows, that is shipped whole to every task.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows.
+
+    Counts at most ``max_rows + 1`` rows, so the check stays cheap even when
+    the answer is no.
+    """
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def join_small(
+    left: DataFrame, right: DataFrame, on: str | list[str] | Column, how: str = "left",
+    max_rows: int = BROADCAST_MAX_ROWS,
+) -> DataFrame:
+    """Join a lookup table that is expected to stay small (products, locations, calendar).
+
+    The right side is broadcast only when it has at most ``max_rows`` rows, so
+    the large side is never shuffled for it; above that the join falls back to
+    a shuffled join planned (and skew-split) by adaptive execution.
+    """
+    if fits_broadcast(right, max_rows):
+        right = F.broadcast(right)
+    return left.join(right, on, how)
