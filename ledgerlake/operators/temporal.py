@@ -19,10 +19,11 @@ def latest_per_key(df: DataFrame, keys: list[str], order_by: list[Column]) -> Da
 
     ``row_number() == 1`` is planned as a per-partition group limit before the
     shuffle, so a key with many versions does not ship them all. Remaining ties
-    are broken by a hash of the whole row, which makes the choice repeatable.
+    are broken by the row's content (columns in order, ascending, NULL last),
+    which makes the choice repeatable.
     """
-    tie = F.xxhash64(*[F.col(c) for c in df.columns])
-    w = Window.partitionBy(*keys).orderBy(*order_by, tie)
+    tie = [F.col(c).asc_nulls_last() for c in df.columns]
+    w = Window.partitionBy(*keys).orderBy(*order_by, *tie)
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 

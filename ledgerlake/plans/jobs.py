@@ -23,7 +23,7 @@ from ledgerlake.operators import reports as R
 from ledgerlake.operators.temporal import latest_per_key, rapid_events
 from ledgerlake.plans.warehouse import UTC, Warehouse
 from ledgerlake.sources.incremental import load_incremental, upsert
-from ledgerlake.sources.raw import source_path
+from ledgerlake.sources.raw import delivery_glob, source_path
 from ledgerlake.sources.store import VersionedTable, new_run_path, publish
 
 # Mid-year cut used to rebuild the tables as the run before it stored them.
@@ -433,3 +433,39 @@ def source_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def raw_source_path(source_dir: str, table: str) -> str:
     return source_path(source_dir, table)
+
+
+# Streams --------------------------------------------------------------------
+
+
+def _stream_paths(spark: SparkSession, name: str) -> tuple[str, str]:
+    root = new_run_path(spark, name)
+    return f"{root}/tables", f"{root}/checkpoint"
+
+
+def stream_upsert_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keep bronze transactions current from the delivery stream, with a checkpoint."""
+    from ledgerlake.streaming import transactions as S
+
+    tables, checkpoint = _stream_paths(spark, "stream_upsert_transactions")
+    return S.stream_upsert_transactions(
+        spark, delivery_glob(source_dir, "transactions"), tables, checkpoint
+    )
+
+
+def stream_daily_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-day, per-type totals kept current from the delivery stream."""
+    from ledgerlake.streaming import transactions as S
+
+    tables, checkpoint = _stream_paths(spark, "stream_daily_totals")
+    return S.stream_daily_totals(spark, delivery_glob(source_dir, "transactions"), tables, checkpoint)
+
+
+def stream_rapid_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-account rapid-transaction counts kept current from the delivery stream."""
+    from ledgerlake.streaming import transactions as S
+
+    tables, checkpoint = _stream_paths(spark, "stream_rapid_transactions")
+    return S.stream_rapid_transactions(
+        spark, delivery_glob(source_dir, "transactions"), tables, checkpoint
+    )

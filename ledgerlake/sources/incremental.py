@@ -38,7 +38,7 @@ def upsert(target: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
     Keys compare with ``=``, so a NULL key part never matches: such target
     rows always stay and such batch rows are always inserted.
     """
-    kept = target.join(batch.select(*keys), on=keys, how="left_anti")
+    kept = target.join(batch.select(*keys), on=keys, how="left_anti").select(*target.columns)
     return kept.unionByName(batch)
 
 
@@ -57,6 +57,11 @@ def sync_columns(target: DataFrame, batch: DataFrame) -> DataFrame:
     )
 
 
+def upsert_evolving(target: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
+    """``upsert`` for a batch whose schema changed: stored rows adopt the batch's columns."""
+    return upsert(sync_columns(target, batch), batch, keys)
+
+
 def merge_pending(
     target: DataFrame, pending: DataFrame, key: str,
     batch_col: str = "ingestion_timestamp", version_col: str = "updated_at",

@@ -13,6 +13,15 @@ def source_path(location: str, table: str) -> str:
     return f"{location.rstrip('/')}/src_{table}.parquet"
 
 
+def delivery_glob(location: str, table: str) -> str:
+    """Glob matching every delivery file of one raw table under ``location``.
+
+    A stream reads deliveries as the files of a folder; the glob also matches
+    a single extract file, and new delivery files that land beside it.
+    """
+    return f"{location.rstrip('/')}/src_{table}*.parquet"
+
+
 def read_source(spark: SparkSession, location: str, table: str) -> DataFrame:
     """Scan one of the six raw tables with its declared schema.
 

@@ -32,16 +32,19 @@ _COMMIT_SCHEMA = T.StructType(
 def storage_root(spark: SparkSession) -> str:
     """The shared folder that the cluster names for checkpoints and stored state.
 
-    Taken from the session (``spark.checkpoint.dir`` or the context's
-    checkpoint directory); jobs never fall back to a machine-local folder.
+    Taken from the session: the checkpoint directory (``spark.checkpoint.dir``)
+    or, when none is set, the SQL warehouse folder. Jobs never pick a
+    machine-local temporary folder themselves.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        root = spark.conf.get("spark.sql.warehouse.dir", None)
     if not root:
         raise RuntimeError(
-            "no shared storage folder: set spark.checkpoint.dir (or call "
-            "SparkContext.setCheckpointDir) to a folder every executor can reach"
+            "no shared storage folder: set spark.checkpoint.dir to a folder every "
+            "executor can reach"
         )
     return root.rstrip("/")
 
