@@ -154,21 +154,38 @@ def fact_account_balances(
     repeated rows count as they would there. Monthly statistics are window
     aggregates over (account, month), not a self-join.
     """
-    acc = accounts.select(
-        "account_key", "account_type", "account_status", "minimum_balance", "credit_limit",
-        "balance", "opened_date", "closed_date",
-    )
-    cal = dates.select("date_key", "full_date")
-    spine = account_day_spine(acc, cal, as_of)
-    days = spine.groupBy("account_key", "date_key", "full_date").agg(
+    attrs = [
         F.max("account_type").alias("account_type"),
         F.max("account_status").alias("account_status"),
         F.max("minimum_balance").alias("minimum_balance"),
         F.max("credit_limit").alias("credit_limit"),
-        F.min("balance").alias("opening_balance"),
-        F.max("balance").alias("closing_balance"),
-        F.count(F.lit(1)).alias("_spine"),
+        F.min("opening_balance").alias("opening_balance"),
+        F.max("closing_balance").alias("closing_balance"),
+    ]
+    # Account rows sharing a key and an open span are combined before days are
+    # generated; only keys whose rows differ in span need a day-level combine.
+    spans = accounts.select(
+        "account_key", "opened_date", "closed_date", "account_type", "account_status",
+        "minimum_balance", "credit_limit", F.col("balance").alias("opening_balance"),
+        F.col("balance").alias("closing_balance"),
+    ).groupBy("account_key", "opened_date", "closed_date").agg(
+        *attrs, F.count(F.lit(1)).alias("_rows")
+    )
+    span_count = spans.groupBy("account_key").agg(F.count(F.lit(1)).alias("_spans"))
+    spans = spans.join(span_count, "account_key")
+    cal = dates.groupBy("date_key", "full_date").agg(F.count(F.lit(1)).alias("_cal"))
+    spine = account_day_spine(spans, cal, as_of).withColumn(
+        "_spine", F.col("_rows") * F.col("_cal")
     )
+    day_cols = [
+        "account_key", "date_key", "full_date", "account_type", "account_status",
+        "minimum_balance", "credit_limit", "opening_balance", "closing_balance", "_spine",
+    ]
+    single = spine.filter(F.col("_spans") == 1).select(*day_cols)
+    multi = spine.filter(F.col("_spans") > 1).groupBy("account_key", "date_key", "full_date").agg(
+        *attrs, F.sum("_spine").alias("_spine")
+    )
+    days = single.unionByName(multi)
     risk_acc = risk.groupBy("account_key").agg(
         F.max("below_minimum_balance_flag").alias("below_minimum_balance_flag"),
         F.max("credit_utilization_pct").alias("credit_utilization_pct"),
@@ -219,11 +236,7 @@ def account_running_balances(
     """
     acc = latest_account_terms(dim_account)
     cal = dates.select("full_date").filter(F.col("full_date").isNotNull()).distinct()
-    stop = F.coalesce(F.col("closed_date"), F.lit(as_of))
-    spine = acc.filter(
-        F.col("opened_date").isNotNull() & (F.col("opened_date") <= stop)
-    ).withColumn("full_date", F.explode(F.sequence(F.col("opened_date"), stop)))
-    spine = join_small(spine, cal, "full_date", "inner")
+    spine = account_day_spine(acc, cal, as_of)
 
     day_of_key = dates.select("date_key", "full_date").filter(
         F.col("full_date").isNotNull()

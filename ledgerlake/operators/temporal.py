@@ -161,14 +161,17 @@ def account_day_spine(
     """Each account row paired with each date row whose ``full_date`` lies in its open span.
 
     The span is ``[start, end]`` inclusive, ``end`` defaulting to ``as_of``.
-    Days are generated per account (no cross join), then matched to the date
-    rows, so only days present in the calendar appear and repeated calendar
-    rows repeat the day. An empty span (start after end, or NULL start) gives
+    Days are generated per account (no cross join), clipped to the calendar's
+    first and last day, then matched to the date rows, so only days present in
+    the calendar appear and repeated calendar rows repeat the day. An empty span (start after end, or NULL start) gives
     no rows.
     """
     stop = F.coalesce(F.col(end), F.lit(as_of))
-    spine = accounts.filter(F.col(start).isNotNull() & (F.col(start) <= stop)).withColumn(
-        "_day", F.explode(F.sequence(F.col(start), stop))
+    bounds = dates.agg(F.min("full_date").alias("lo"), F.max("full_date").alias("hi"))
+    lo, hi = bounds.select("lo").scalar(), bounds.select("hi").scalar()
+    first, last = F.greatest(F.col(start), lo), F.least(stop, hi)
+    spine = accounts.filter(F.col(start).isNotNull() & (first <= last)).withColumn(
+        "_day", F.explode(F.sequence(first, last))
     )
     cal = dates.withColumnRenamed("full_date", "_day")
     return join_small(spine, cal, "_day", "inner").withColumnRenamed("_day", "full_date")

@@ -43,32 +43,32 @@ def _wh(spark: SparkSession, source_dir: str, **kw) -> Warehouse:
 
 def bronze_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load transaction deliveries into bronze by incremental merge on transaction_id."""
-    return _wh(spark, source_dir).bronze("transactions")
+    return _wh(spark, source_dir).load_bronze("transactions")
 
 
 def bronze_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load account deliveries into bronze by incremental merge on account_key."""
-    return _wh(spark, source_dir).bronze("accounts")
+    return _wh(spark, source_dir).load_bronze("accounts")
 
 
 def bronze_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load customer deliveries into bronze by incremental merge on customer_key."""
-    return _wh(spark, source_dir).bronze("customers")
+    return _wh(spark, source_dir).load_bronze("customers")
 
 
 def bronze_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load product deliveries into bronze by incremental merge on product_key."""
-    return _wh(spark, source_dir).bronze("products")
+    return _wh(spark, source_dir).load_bronze("products")
 
 
 def bronze_locations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load location deliveries into bronze by incremental merge on location_key."""
-    return _wh(spark, source_dir).bronze("locations")
+    return _wh(spark, source_dir).load_bronze("locations")
 
 
 def bronze_dates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load calendar deliveries into bronze by incremental merge on date_key."""
-    return _wh(spark, source_dir).bronze("dates")
+    return _wh(spark, source_dir).load_bronze("dates")
 
 
 def _latest_per_transaction_day(rows: DataFrame) -> DataFrame:
@@ -152,17 +152,20 @@ def rapid_transaction_events(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dim_account(spark: SparkSession, source_dir: str) -> DataFrame:
     """Account dimension: latest account versions with product terms and funds."""
-    return _wh(spark, source_dir).dim_account()
+    wh = _wh(spark, source_dir)
+    return wh.stored("gold/dim_account", wh.dim_account())
 
 
 def dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer dimension: one current row per customer with adoption measures."""
-    return _wh(spark, source_dir).dim_customer()
+    wh = _wh(spark, source_dir)
+    return wh.stored("gold/dim_customer", wh.dim_customer())
 
 
 def dim_customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Type-2 customer dimension over every delivered version."""
-    return _wh(spark, source_dir).dim_customer_history()
+    wh = _wh(spark, source_dir)
+    return wh.stored("gold/dim_customer_history", wh.dim_customer_history())
 
 
 def dim_customer_incremental(
@@ -170,7 +173,7 @@ def dim_customer_incremental(
 ) -> DataFrame:
     """The customer dimension as stored before ``cut``, extended by the daily merge."""
     before = _wh(spark, source_dir, ingested_before=cut)
-    target = before.dim_customer()
+    target = before.stored("gold/dim_customer", before.dim_customer())
     wh = _wh(spark, source_dir)
     merged = D.dim_customer_incremental(target, wh.dim_customer())
     return wh.stored("gold/dim_customer_incremental", merged)
@@ -178,29 +181,34 @@ def dim_customer_incremental(
 
 def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
     """Date dimension with season and calendar labels."""
-    return _wh(spark, source_dir).dim_date()
+    wh = _wh(spark, source_dir)
+    return wh.stored("gold/dim_date", wh.dim_date())
 
 
 def dim_location(spark: SparkSession, source_dir: str) -> DataFrame:
     """Location dimension with Domestic/International label and display name."""
-    return _wh(spark, source_dir).dim_location()
+    wh = _wh(spark, source_dir)
+    return wh.stored("gold/dim_location", wh.dim_location())
 
 
 def dim_product(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product dimension with interest-rate and fee tiers."""
-    return _wh(spark, source_dir).dim_product()
+    wh = _wh(spark, source_dir)
+    return wh.stored("gold/dim_product", wh.dim_product())
 
 
 def fact_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Transaction fact with context attributes and derived labels."""
-    return _wh(spark, source_dir).fact_transactions()
+    wh = _wh(spark, source_dir)
+    return wh.stored("gold/fact_transactions", wh.fact_transactions())
 
 
 def fact_transactions_incremental(
     spark: SparkSession, source_dir: str, cut: dt.datetime = MID_2025
 ) -> DataFrame:
     """The transaction fact as stored before ``cut``, extended by the daily event-time merge."""
-    target = _wh(spark, source_dir, ingested_before=cut).fact_transactions()
+    before = _wh(spark, source_dir, ingested_before=cut)
+    target = before.stored("gold/fact_transactions", before.fact_transactions())
     wh = _wh(spark, source_dir)
     merged = G.fact_transactions_incremental(target, wh.build_fact, wh.bronze("transactions"))
     return wh.stored("gold/fact_transactions_incremental", merged)
@@ -214,7 +222,8 @@ def fact_transactions_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fact_account_balances(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily account fact over each account's open days."""
-    return _wh(spark, source_dir).fact_account_balances()
+    wh = _wh(spark, source_dir)
+    return wh.stored("gold/fact_account_balances", wh.fact_account_balances())
 
 
 def account_running_balances(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -227,7 +236,8 @@ def account_running_balances(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fact_customer_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly customer scorecard."""
-    return _wh(spark, source_dir).fact_customer_metrics()
+    wh = _wh(spark, source_dir)
+    return wh.stored("gold/fact_customer_metrics", wh.fact_customer_metrics())
 
 
 def fact_increment_missed_rows(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,10 +1,11 @@
-"""The layered build: raw extracts -> bronze (stored, incremental) -> silver views
--> gold tables, with every layer memoised for one run.
-
-A ``Warehouse`` is one run over one raw location. Bronze tables are stored
-under the run's folder and loaded incrementally, gold tables are published
-(stored and read back, which also cuts the lineage), and silver views are
-plain DataFrames.
+"""The layered build: raw extracts -> bronze -> silver -> gold, with every layer
+memoised for one run.
+
+A ``Warehouse`` is one run over one raw location. With ``store_layers`` (the
+daily run) bronze tables are stored and loaded incrementally, and silver and
+gold tables are published (stored and read back, which also cuts lineage).
+Without it (a single job) the layers it depends on are plain DataFrames that
+compute the same rows, and only the job's own result is stored.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from ledgerlake.operators import dimensions as D
 from ledgerlake.operators import facts as G
 from ledgerlake.operators import metrics as M
-from ledgerlake.sources.incremental import load_incremental
+from ledgerlake.sources.incremental import bronze_state, load_incremental
 from ledgerlake.sources.raw import read_source
 from ledgerlake.sources.schemas import SOURCES
 from ledgerlake.sources.store import new_run_path, publish
@@ -51,6 +52,7 @@ class Warehouse:
     store_dir: str | None = None
     clock: Clock = YEAR_END_2025
     ingested_before: dt.datetime | None = None
+    store_layers: bool = False
     _memo: dict = field(default_factory=dict, repr=False)
 
     def __post_init__(self):
@@ -73,16 +75,23 @@ class Warehouse:
     def raw_tables(self) -> dict[str, DataFrame]:
         return {name: self.raw(name) for name in SOURCES}
 
-    def bronze(self, table: str) -> DataFrame:
+    def load_bronze(self, table: str) -> DataFrame:
         """The stored bronze table, brought up to date with the raw deliveries."""
         _, key = SOURCES[table]
         return self._once(
-            f"bronze.{table}",
+            f"bronze.stored.{table}",
             lambda: load_incremental(
                 self.spark, self.raw(table), f"{self.store_dir}/bronze/{table}", key
             ),
         )
 
+    def bronze(self, table: str) -> DataFrame:
+        """The bronze table: stored when the run stores its layers, else computed."""
+        if self.store_layers:
+            return self.load_bronze(table)
+        _, key = SOURCES[table]
+        return self._once(f"bronze.view.{table}", lambda: bronze_state(self.raw(table), key))
+
     # silver -----------------------------------------------------------------
 
     def account_metrics(self) -> DataFrame:
@@ -98,7 +107,7 @@ class Warehouse:
     def account_risk_metrics(self) -> DataFrame:
         return self._once(
             "silver.risk",
-            lambda: self.stored(
+            lambda: self.layer(
                 "silver/account_risk_metrics",
                 M.account_risk_metrics(self.bronze("accounts"), self.bronze("transactions")),
             ),
@@ -107,7 +116,7 @@ class Warehouse:
     def customer_product_metrics(self) -> DataFrame:
         return self._once(
             "silver.product_metrics",
-            lambda: self.stored(
+            lambda: self.layer(
                 "silver/customer_product_metrics",
                 M.customer_product_metrics(
                     self.bronze("customers"), self.bronze("accounts"), self.bronze("products")
@@ -126,33 +135,37 @@ class Warehouse:
         """Publish ``df`` as the run's table ``name`` and return the stored rows."""
         return publish(self.spark, df, f"{self.store_dir}/{name}")
 
+    def layer(self, name: str, df: DataFrame) -> DataFrame:
+        """An intermediate table: published when the run stores its layers."""
+        return self.stored(name, df) if self.store_layers else df
+
     def dim_account(self) -> DataFrame:
-        return self._once("gold.dim_account", lambda: self.stored(
+        return self._once("gold.dim_account", lambda: self.layer(
             "gold/dim_account",
             D.dim_account(self.bronze("accounts"), self.bronze("products"), self.clock.now)))
 
     def dim_customer(self) -> DataFrame:
-        return self._once("gold.dim_customer", lambda: self.stored(
+        return self._once("gold.dim_customer", lambda: self.layer(
             "gold/dim_customer",
             D.dim_customer(self.bronze("customers"), self.customer_product_metrics(),
                            self.clock.now)))
 
     def dim_customer_history(self) -> DataFrame:
-        return self._once("gold.dim_customer_history", lambda: self.stored(
+        return self._once("gold.dim_customer_history", lambda: self.layer(
             "gold/dim_customer_history",
             D.dim_customer_history(self.raw("customers"), self.customer_product_metrics(),
                                    self.clock.now)))
 
     def dim_date(self) -> DataFrame:
-        return self._once("gold.dim_date", lambda: self.stored(
+        return self._once("gold.dim_date", lambda: self.layer(
             "gold/dim_date", D.dim_date(self.bronze("dates"))))
 
     def dim_location(self) -> DataFrame:
-        return self._once("gold.dim_location", lambda: self.stored(
+        return self._once("gold.dim_location", lambda: self.layer(
             "gold/dim_location", D.dim_location(self.bronze("locations"))))
 
     def dim_product(self) -> DataFrame:
-        return self._once("gold.dim_product", lambda: self.stored(
+        return self._once("gold.dim_product", lambda: self.layer(
             "gold/dim_product", D.dim_product(self.bronze("products"))))
 
     def build_fact(self, transactions: DataFrame) -> DataFrame:
@@ -162,18 +175,18 @@ class Warehouse:
         )
 
     def fact_transactions(self) -> DataFrame:
-        return self._once("gold.fact_transactions", lambda: self.stored(
+        return self._once("gold.fact_transactions", lambda: self.layer(
             "gold/fact_transactions", self.build_fact(self.bronze("transactions"))))
 
     def fact_account_balances(self) -> DataFrame:
-        return self._once("gold.fact_account_balances", lambda: self.stored(
+        return self._once("gold.fact_account_balances", lambda: self.layer(
             "gold/fact_account_balances",
             G.fact_account_balances(
                 self.bronze("accounts"), self.bronze("dates"), self.bronze("transactions"),
                 self.account_risk_metrics(), self.clock.as_of, self.clock.now)))
 
     def fact_customer_metrics(self) -> DataFrame:
-        return self._once("gold.fact_customer_metrics", lambda: self.stored(
+        return self._once("gold.fact_customer_metrics", lambda: self.layer(
             "gold/fact_customer_metrics",
             G.fact_customer_metrics(
                 self.customer_metrics(), self.customer_product_metrics(),

@@ -74,6 +74,22 @@ def merge_pending(
     return upsert(sync_columns(target, latest), latest, [key])
 
 
+def bronze_state(
+    source: DataFrame, key: str, batch_col: str = "ingestion_timestamp",
+    version_col: str = "updated_at",
+) -> DataFrame:
+    """The table ``load_incremental`` leaves after applying every batch of ``source``
+    to an empty target, as a DataFrame (nothing is stored).
+
+    The first batch is kept whole and the later ones merge onto it. The first
+    batch's time is an uncorrelated scalar subquery, evaluated inside the plan.
+    """
+    first = source.select(F.min(batch_col)).scalar()
+    base = source.filter(F.col(batch_col) == first)
+    pending = source.filter(F.col(batch_col) > first)
+    return merge_pending(base, pending, key, batch_col, version_col)
+
+
 def load_incremental(
     spark: SparkSession, source: DataFrame, table_path: str, key: str,
     batch_col: str = "ingestion_timestamp", version_col: str = "updated_at",

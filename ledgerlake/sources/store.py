@@ -95,7 +95,7 @@ class VersionedTable:
             [(version, dt.datetime.now(dt.timezone.utc))], _COMMIT_SCHEMA
         )
         record.coalesce(1).write.mode("append").parquet(f"{self.path}/commits")
-        return self.spark.read.parquet(self._data_path(version))
+        return self.spark.read.schema(df.schema).parquet(self._data_path(version))
 
 
 def publish(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
