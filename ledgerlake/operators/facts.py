@@ -172,6 +172,9 @@ def fact_account_balances(
         *attrs, F.count(F.lit(1)).alias("_rows")
     )
     span_count = spans.groupBy("account_key").agg(F.count(F.lit(1)).alias("_spans"))
+    # The spine is hash-partitioned by account, so the transaction join and the
+    # monthly window below reuse that partitioning instead of shuffling every
+    # account-day.
     spans = spans.join(span_count, "account_key")
     cal = dates.groupBy("date_key", "full_date").agg(F.count(F.lit(1)).alias("_cal"))
     spine = account_day_spine(spans, cal, as_of).withColumn(

@@ -376,7 +376,8 @@ def assert_valid_dates(
 
 
 def reconcile_balances(
-    dim_account: DataFrame, fact_transactions: DataFrame, tolerance: float = 1.00
+    dim_account: DataFrame, fact_transactions: DataFrame, tolerance: float = 1.00,
+    statuses: tuple[str, ...] | None = ("Active",),
 ) -> DataFrame:
     """Active accounts whose balance differs by more than ``tolerance`` from the initial
     deposit plus signed Completed transactions.
@@ -401,9 +402,9 @@ def reconcile_balances(
         (F.col("_sum") * F.col("_copies") + F.coalesce(F.col("_deposit"), F.lit(0)))
         .cast("decimal(38,2)").alias("calculated_balance"),
     )
-    active = dim_account.filter(F.col("account_status") == "Active").select(
-        "account_key", F.col("balance").alias("reported_balance")
-    )
+    checked = dim_account if statuses is None else dim_account.filter(
+        F.col("account_status").isin(*statuses))
+    active = checked.select("account_key", F.col("balance").alias("reported_balance"))
     out = active.join(calc, "account_key", "inner").withColumn(
         "balance_difference",
         F.abs(F.col("reported_balance") - F.col("calculated_balance")).cast("decimal(38,2)"),
@@ -508,3 +509,224 @@ def quarantine_transactions(transactions: DataFrame, accounts: DataFrame) -> Dat
     return flagged.select(
         *transactions.columns, F.when(reasons != "", reasons).alias("reasons")
     )
+
+
+# Declared checks of the built tables ------------------------------------------
+
+_NN = "not_null"
+
+
+def _not_null(table: str, *cols: str) -> list[Check]:
+    return [Check(table, c, _NN) for c in cols]
+
+
+SILVER_CHECKS: list[Check] = [
+    *_not_null("int_account_metrics", "account_key", "month"),
+    Check("int_account_metrics", "account_key", "relationships", parent="accounts"),
+    *_not_null("int_account_risk_metrics", "account_key"),
+    Check("int_account_risk_metrics", "account_key", "relationships", parent="accounts"),
+    Check("int_account_risk_metrics", "credit_utilization_pct", "expression",
+          predicate="credit_utilization_pct IS NULL OR credit_utilization_pct <= 100",
+          severity="warn"),
+    *_not_null("int_customer_metrics", "customer_key"),
+    Check("int_customer_metrics", "customer_key", "relationships", parent="customers"),
+    *_not_null("int_customer_product_metrics", "customer_key", "first_product_date",
+               "latest_product_date"),
+    Check("int_customer_product_metrics", "customer_key", "relationships", parent="customers"),
+    *_not_null("int_transaction_metrics", "customer_key", "account_key"),
+    Check("int_transaction_metrics", "customer_key", "relationships", parent="customers"),
+    Check("int_transaction_metrics", "account_key", "relationships", parent="accounts"),
+    Check("int_transaction_metrics", "transaction_type", "accepted_values",
+          values=TRANSACTION_TYPES, severity="warn"),
+    Check("int_transaction_metrics", "volume_category", "accepted_values",
+          values=VOLUME_CATEGORIES),
+]
+
+GOLD_CHECKS: list[Check] = [
+    *_not_null("dim_account", "account_key", "account_id", "customer_key", "product_key",
+               "initial_deposit", "minimum_balance", "balance", "credit_limit", "opened_date",
+               "available_funds", "created_at", "updated_at", "dw_updated_at"),
+    Check("dim_account", "account_key", "unique"),
+    Check("dim_account", "account_key", "relationships", parent="accounts"),
+    Check("dim_account", "customer_key", "relationships", parent="dim_customer"),
+    Check("dim_account", "product_key", "relationships", parent="dim_product"),
+    Check("dim_account", "account_type", "accepted_values", values=ACCOUNT_TYPES),
+    Check("dim_account", "account_status", "accepted_values", values=ACCOUNT_STATUSES),
+    Check("dim_account", "balance_segment", "accepted_values", values=BALANCE_SEGMENTS),
+    Check("dim_account", "balance", "expression", predicate="balance >= 0"),
+    *_not_null("dim_product", "product_key", "product_id", "product_name", "product_category"),
+    Check("dim_product", "product_key", "unique"),
+    *_not_null("dim_location", "location_key", "location_id", "location_name"),
+    Check("dim_location", "location_key", "unique"),
+    *_not_null("dim_date", "date_key", "full_date"),
+    Check("dim_date", "date_key", "unique"),
+    *_not_null("dim_customer", "customer_key", "customer_id", "first_name", "last_name", "email",
+               "customer_since_date", "total_accounts", "active_accounts", "created_at",
+               "updated_at", "valid_from", "dw_updated_at"),
+    Check("dim_customer", "customer_key", "unique", where="is_current"),
+    Check("dim_customer", "is_active", "expression", predicate="is_active IN (TRUE, FALSE)"),
+    Check("dim_customer", "is_current", "expression", predicate="is_current IN (TRUE, FALSE)"),
+    *_not_null("fact_transactions", "transaction_sk", "customer_key", "transaction_amount"),
+    Check("fact_transactions", "transaction_sk", "unique"),
+    Check("fact_transactions", "customer_key", "relationships", parent="dim_customer"),
+    Check("fact_transactions", "customer_key", "relationships_where", parent="dim_customer",
+          parent_where="is_current"),
+    Check("fact_transactions", "transaction_amount", "expression",
+          predicate="transaction_amount >= 0"),
+    *_not_null("fact_account_balances", "closing_balance", "opening_balance"),
+    Check("fact_account_balances", "closing_balance", "expression",
+          predicate="closing_balance >= 0"),
+    Check("fact_account_balances", "opening_balance", "expression",
+          predicate="opening_balance >= 0"),
+]
+
+DECLARED_CHECKS = SOURCE_CHECKS + SILVER_CHECKS + GOLD_CHECKS
+
+
+def assertion_report(dim_account: DataFrame, dim_date: DataFrame,
+                     fact_transactions: DataFrame) -> DataFrame:
+    """The three hand-written assertions, graded with their own limits."""
+    parts = [
+        graded_count(assert_positive_amounts(fact_transactions), "assert_positive_amounts")
+        .select(F.lit("fact_transactions").alias("table_name"),
+                F.lit("transaction_amount").alias("column_name"), "*"),
+        graded_count(reconcile_balances(dim_account, fact_transactions), "reconcile_balances",
+                     warn_if=100, error_if=500)
+        .select(F.lit("dim_account").alias("table_name"), F.lit("balance").alias("column_name"),
+                "*"),
+        graded_count(assert_valid_dates(dim_date), "assert_valid_dates", warn_if=100,
+                     error_if=500)
+        .select(F.lit("dim_date").alias("table_name"), F.lit("full_date").alias("column_name"),
+                "*"),
+    ]
+    return _union_all(parts)
+
+
+def quality_report(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
+    """Every declared check over source, silver and gold tables, plus the assertions:
+    ``table_name, column_name, check_name, failures, status``."""
+    declared = run_checks(spark, tables, DECLARED_CHECKS)
+    return declared.unionByName(
+        assertion_report(tables["dim_account"], tables["dim_date"], tables["fact_transactions"])
+    )
+
+
+# Checks configured by name only, built by their purpose ------------------------
+
+# Largest single transaction amount accepted without review.
+MAX_TRANSACTION_AMOUNT = 1_000_000
+
+
+def transaction_limits(transactions: DataFrame,
+                       max_amount: float = MAX_TRANSACTION_AMOUNT) -> DataFrame:
+    """Transactions whose amount or fee lies outside the allowed limits: a negative or
+    above-limit amount, a negative fee, or a fee larger than the amount."""
+    amount, fee = F.col("transaction_amount"), F.col("fee_amount")
+    reasons = F.concat_ws(
+        ",",
+        F.when(amount < 0, F.lit("negative_amount")),
+        F.when(amount > max_amount, F.lit("amount_above_limit")),
+        F.when(fee < 0, F.lit("negative_fee")),
+        F.when(fee > amount, F.lit("fee_above_amount")),
+    )
+    return transactions.select(
+        "transaction_id", "account_key", "transaction_type", "transaction_amount", "fee_amount",
+        reasons.alias("violations"),
+    ).filter(F.col("violations") != "")
+
+
+FULL_RELATIONSHIPS = [
+    ("fact_transactions", "account_key", "dim_account"),
+    ("fact_transactions", "customer_key", "dim_customer"),
+    ("fact_transactions", "product_key", "dim_product"),
+    ("fact_transactions", "location_key", "dim_location"),
+    ("fact_transactions", "date_key", "dim_date"),
+    ("fact_account_balances", "account_key", "dim_account"),
+    ("fact_account_balances", "date_key", "dim_date"),
+    ("dim_account", "customer_key", "dim_customer"),
+    ("dim_account", "product_key", "dim_product"),
+]
+
+
+def referential_integrity_full(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
+    """Every foreign key of the facts and the account dimension against its dimension,
+    with orphan row counts, graded at the error level."""
+    checks = [Check(t, c, "relationships", parent=p, parent_column=c)
+              for t, c, p in FULL_RELATIONSHIPS]
+    return run_checks(spark, tables, checks)
+
+
+def balance_reconciliation_full(
+    dim_account: DataFrame, fact_transactions: DataFrame, tolerance: float = 1.00
+) -> DataFrame:
+    """``reconcile_balances`` over accounts of every status, not only Active ones."""
+    return reconcile_balances(dim_account, fact_transactions, tolerance, statuses=None)
+
+
+def consistent_balances(
+    dim_account: DataFrame, fact_account_balances: DataFrame, tolerance: float = 0.0
+) -> DataFrame:
+    """Accounts whose dimension balance differs from the closing balance of their last
+    day in the daily balance fact."""
+    w_last = fact_account_balances.groupBy("account_key").agg(
+        F.max_by("closing_balance", "full_date").alias("last_closing_balance"),
+        F.max("full_date").alias("last_day"),
+    )
+    dims = dim_account.select("account_key", F.col("balance").alias("dimension_balance")).distinct()
+    out = dims.join(w_last, "account_key", "inner").withColumn(
+        "difference", F.abs(F.col("dimension_balance") - F.col("last_closing_balance"))
+    )
+    return out.filter(F.col("difference") > tolerance).select(
+        "account_key", "last_day", "dimension_balance", "last_closing_balance", "difference"
+    )
+
+
+def customer_metric_consistency(
+    customers: DataFrame, dim_account: DataFrame, fact_transactions: DataFrame
+) -> DataFrame:
+    """Customers whose delivered figures disagree with the warehouse's own: account
+    counts, active account counts and total transaction volume. One row per customer
+    and disagreeing metric."""
+    accounts = dim_account.groupBy("customer_key").agg(
+        F.count_distinct("account_key").alias("total_accounts"),
+        F.count_distinct(F.when(F.col("account_status") == "Active", F.col("account_key")))
+        .alias("active_accounts"),
+    )
+    volume = fact_transactions.filter(F.col("customer_key").isNotNull()).groupBy(
+        "customer_key").agg(F.sum("transaction_amount").alias("total_transaction_volume"))
+    computed = accounts.join(volume, "customer_key", "full")
+    reported = customers.select("customer_key", "total_accounts", "active_accounts",
+                                "total_transaction_volume").distinct()
+    joined = reported.alias("r").join(computed.alias("c"), "customer_key", "left")
+    metrics = ["total_accounts", "active_accounts", "total_transaction_volume"]
+    pairs = F.array(*[
+        F.struct(F.lit(m).alias("metric"), F.col(f"r.{m}").cast("decimal(38,2)").alias("reported"),
+                 F.coalesce(F.col(f"c.{m}"), F.lit(0)).cast("decimal(38,2)").alias("computed"))
+        for m in metrics
+    ])
+    return joined.select("customer_key", F.explode(pairs).alias("p")).select(
+        "customer_key", "p.metric", "p.reported", "p.computed"
+    ).filter(~F.col("reported").eqNullSafe(F.col("computed")))
+
+
+def metric_variance(
+    customer_metrics: DataFrame, fact_transactions: DataFrame, dates: DataFrame,
+    threshold_percent: float = 5.0,
+) -> DataFrame:
+    """Months whose transaction volume in the customer metrics differs from the
+    transaction fact's by more than ``threshold_percent`` of the larger one."""
+    from ledgerlake.functions.expressions import month_start
+
+    a = customer_metrics.filter(F.col("month").isNotNull()).groupBy("month").agg(
+        F.sum("monthly_volume").alias("metrics_volume"))
+    cal = dates.select("date_key", "full_date").filter(F.col("full_date").isNotNull()).distinct()
+    b = fact_transactions.join(cal, "date_key", "inner").groupBy(
+        month_start("full_date").alias("month")).agg(
+        F.sum("transaction_amount").alias("fact_volume"))
+    out = a.join(b, "month", "full").fillna(0, ["metrics_volume", "fact_volume"])
+    diff = F.abs(F.col("metrics_volume") - F.col("fact_volume"))
+    top = F.greatest(F.abs(F.col("metrics_volume")), F.abs(F.col("fact_volume")))
+    pct = F.when(top != 0, diff.cast("double") / top.cast("double") * 100.0)
+    return out.select("month", "metrics_volume", "fact_volume",
+                      pct.alias("variance_percent")).filter(
+        F.col("variance_percent") > threshold_percent)

@@ -156,7 +156,7 @@ def point_in_time_join(
 
 def account_day_spine(
     accounts: DataFrame, dates: DataFrame, as_of: dt.date,
-    start: str = "opened_date", end: str = "closed_date",
+    start: str = "opened_date", end: str = "closed_date", key: str = "account_key",
 ) -> DataFrame:
     """Each account row paired with each date row whose ``full_date`` lies in its open span.
 
@@ -166,6 +166,12 @@ def account_day_spine(
     the calendar appear and repeated calendar rows repeat the day. An empty span (start after end, or NULL start) gives
     no rows.
     """
+    # Accounts are few next to their days: hash them by key before generating
+    # days, so the days come out partitioned by account. The explicit count keeps
+    # adaptive execution from merging this small shuffle into one partition,
+    # which would generate every day in a single task.
+    parts = int(accounts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    accounts = accounts.repartition(parts, key)
     stop = F.coalesce(F.col(end), F.lit(as_of))
     bounds = dates.agg(F.min("full_date").alias("lo"), F.max("full_date").alias("hi"))
     lo, hi = bounds.select("lo").scalar(), bounds.select("hi").scalar()

@@ -479,3 +479,111 @@ def stream_rapid_transactions(spark: SparkSession, source_dir: str) -> DataFrame
     return S.stream_rapid_transactions(
         spark, delivery_glob(source_dir, "transactions"), tables, checkpoint
     )
+
+
+# Daily run ------------------------------------------------------------------
+
+
+def _checked_tables(wh: Warehouse) -> dict[str, DataFrame]:
+    """Raw, silver and gold tables under the names the declared checks use."""
+    tables = dict(wh.raw_tables())
+    tables.update({
+        "int_account_metrics": wh.layer("silver/account_metrics", wh.account_metrics()),
+        "int_account_risk_metrics": wh.account_risk_metrics(),
+        "int_customer_metrics": wh.layer("silver/customer_metrics", wh.customer_metrics()),
+        "int_customer_product_metrics": wh.customer_product_metrics(),
+        "int_transaction_metrics": wh.layer("silver/transaction_metrics",
+                                            wh.transaction_metrics()),
+        "dim_account": wh.dim_account(),
+        "dim_customer": wh.dim_customer(),
+        "dim_date": wh.dim_date(),
+        "dim_location": wh.dim_location(),
+        "dim_product": wh.dim_product(),
+        "fact_transactions": wh.fact_transactions(),
+        "fact_account_balances": wh.fact_account_balances(),
+    })
+    return tables
+
+
+def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every declared check over the raw, silver and gold tables plus the three
+    hand-written assertions, each with its failure count and graded status."""
+    wh = _wh(spark, source_dir, store_layers=True)
+    return wh.stored("checks/quality_report", Q.quality_report(spark, _checked_tables(wh)))
+
+
+def daily_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The daily run: load the six bronze tables incrementally, build and store the
+    silver and gold tables in order, then run every declared check.
+
+    Returns one row per stored table: layer, table_name, row_count and the number
+    of its checks that warn or fail (``checks_not_passed``).
+    """
+    wh = _wh(spark, source_dir, store_layers=True)
+    tables = _checked_tables(wh)
+    tables["fact_customer_metrics"] = wh.fact_customer_metrics()
+    report = wh.stored("checks/quality_report", Q.quality_report(spark, tables))
+    counts = []
+    for name, df in tables.items():
+        layer = ("raw" if name in wh.raw_tables() else
+                 "silver" if name.startswith("int_") else "gold")
+        if layer == "raw":
+            df, name, layer = wh.bronze(name), name, "bronze"
+        counts.append(df.agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "row_count"))
+    summary = counts[0]
+    for c in counts[1:]:
+        summary = summary.unionByName(c)
+    not_passed = report.groupBy("table_name").agg(
+        F.count_if(F.col("status") != "pass").alias("checks_not_passed"))
+    return summary.join(not_passed, "table_name", "left").select(
+        "layer", "table_name", "row_count",
+        F.coalesce("checks_not_passed", F.lit(0)).alias("checks_not_passed"))
+
+
+# Checks configured by name only, built by their purpose ------------------------
+
+
+def transaction_limits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bronze transactions whose amount or fee breaks the allowed limits (error level)."""
+    return Q.transaction_limits(_wh(spark, source_dir).bronze("transactions"))
+
+
+def referential_integrity_full(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orphan counts of every foreign key of the facts and the account dimension."""
+    wh = _wh(spark, source_dir, store_layers=True)
+    tables = {
+        "fact_transactions": wh.fact_transactions(),
+        "fact_account_balances": wh.fact_account_balances(),
+        "dim_account": wh.dim_account(), "dim_customer": wh.dim_customer(),
+        "dim_product": wh.dim_product(), "dim_location": wh.dim_location(),
+        "dim_date": wh.dim_date(),
+    }
+    return Q.referential_integrity_full(spark, tables)
+
+
+def balance_reconciliation_full(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accounts of any status whose balance disagrees with deposit plus completed
+    transactions by more than 1.00."""
+    wh = _wh(spark, source_dir)
+    return Q.balance_reconciliation_full(wh.dim_account(), wh.fact_transactions())
+
+
+def consistent_balances(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accounts whose dimension balance differs from their last daily closing balance."""
+    wh = _wh(spark, source_dir)
+    return Q.consistent_balances(wh.dim_account(), wh.fact_account_balances())
+
+
+def customer_metric_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers whose delivered account counts or volume disagree with the warehouse."""
+    wh = _wh(spark, source_dir)
+    return Q.customer_metric_consistency(
+        wh.bronze("customers"), wh.dim_account(), wh.fact_transactions())
+
+
+def metric_variance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Months whose volume in the customer metrics and the transaction fact differ by
+    more than 5 percent (warning level)."""
+    wh = _wh(spark, source_dir)
+    return Q.metric_variance(wh.customer_metrics(), wh.fact_transactions(), wh.bronze("dates"))

@@ -26,6 +26,9 @@ from ledgerlake.sources.store import new_run_path, publish
 
 UTC = dt.timezone.utc
 
+# Raw tables that grow with the business (the others are fixed reference data).
+GROWING_TABLES = ("transactions", "accounts", "customers")
+
 
 @dataclass(frozen=True)
 class Clock:
@@ -86,11 +89,24 @@ class Warehouse:
         )
 
     def bronze(self, table: str) -> DataFrame:
-        """The bronze table: stored when the run stores its layers, else computed."""
+        """The bronze table.
+
+        A run that stores its layers loads it incrementally. Otherwise its rows
+        are computed from the raw deliveries in one pass; the tables that grow
+        with the data are written once to the run folder, since jobs read them
+        in several branches, while the small fixed ones stay plain DataFrames.
+        """
         if self.store_layers:
             return self.load_bronze(table)
         _, key = SOURCES[table]
-        return self._once(f"bronze.view.{table}", lambda: bronze_state(self.raw(table), key))
+
+        def build():
+            rows = bronze_state(self.raw(table), key)
+            if table in GROWING_TABLES:
+                return self.stored(f"bronze/{table}", rows)
+            return rows
+
+        return self._once(f"bronze.view.{table}", build)
 
     # silver -----------------------------------------------------------------
 

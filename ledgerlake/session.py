@@ -12,6 +12,9 @@ JOB_CONFIG = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
+    # Let a join on (account_key, date_key) reuse an input already hash-partitioned
+    # by account_key, shuffling only the other side.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
 }
 
 

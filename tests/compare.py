@@ -1,13 +1,9 @@
-"""Order-insensitive comparison of result sets with a tolerance for doubles."""
+"""Order-insensitive comparison of result sets, done in DuckDB, with doubles
+rounded to 6 decimals."""
 
 from __future__ import annotations
 
-import datetime as dt
-import decimal
-import math
-
 import duckdb
-import pandas as pd
 
 RAW_TABLES = ["customers", "accounts", "transactions", "products", "locations", "dates"]
 
@@ -22,52 +18,32 @@ def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v):
-    if v is None:
-        return None
-    if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
-    if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
-    if isinstance(v, pd.Timestamp):
-        v = v.to_pydatetime()
-    if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return v
-    if v is pd.NaT:
-        return None
-    if hasattr(v, "item"):
-        return _norm(v.item())
-    return v
-
-
-def rows_of_spark(df) -> list[tuple]:
-    return [tuple(_norm(x) for x in r) for r in df.collect()]
-
-
-def rows_of_duck(con, sql: str) -> tuple[list[str], list[tuple]]:
-    rel = con.execute(sql)
-    cols = [d[0] for d in rel.description]
-    return cols, [tuple(_norm(x) for x in r) for r in rel.fetchall()]
-
-
-def _key(row):
-    return tuple((x is None, str(type(x)), str(x)) for x in row)
-
-
-def _close(a, b) -> bool:
-    if isinstance(a, float) or isinstance(b, float):
-        if a is None or b is None:
-            return a is b
-        return math.isclose(float(a), float(b), rel_tol=1e-6, abs_tol=1e-6)
-    return a == b
-
-
-def assert_same_rows(got: list[tuple], want: list[tuple]) -> None:
-    assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
-    g = sorted(got, key=_key)
-    w = sorted(want, key=_key)
-    for i, (a, b) in enumerate(zip(g, w)):
-        ok = len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
-        assert ok, f"row {i} differs:\n got  {a}\n want {b}"
+def _normalised(con, rel_name: str) -> str:
+    cols = con.execute(f"DESCRIBE {rel_name}").fetchall()
+    parts = []
+    for name, dtype, *_ in cols:
+        q = f'"{name}"'
+        t = dtype.upper()
+        if t.startswith(("DOUBLE", "FLOAT", "DECIMAL", "HUGEINT", "BIGINT", "INTEGER")):
+            parts.append(f"round(CAST({q} AS DOUBLE), 6) AS {q}")
+        elif t.startswith("TIMESTAMP"):
+            parts.append(f"CAST(timezone('UTC', CAST({q} AS TIMESTAMPTZ)) AS TIMESTAMP) AS {q}")
+        else:
+            parts.append(q)
+    return f"SELECT {', '.join(parts)} FROM {rel_name}"
+
+
+def assert_same_as_sql(con, spark_df, sql: str) -> None:
+    """The Spark result equals the SQL result as a multiset of rows."""
+    got = spark_df.toArrow()
+    con.register("got_raw", got)
+    con.execute(f"CREATE OR REPLACE TEMP TABLE want_raw AS {sql}")
+    want_cols = [d[0] for d in con.execute("SELECT * FROM want_raw LIMIT 0").description]
+    assert spark_df.columns == want_cols, f"{spark_df.columns} != {want_cols}"
+    g, w = _normalised(con, "got_raw"), _normalised(con, "want_raw")
+    n_got = con.execute("SELECT count(*) FROM got_raw").fetchall()[0][0]
+    n_want = con.execute("SELECT count(*) FROM want_raw").fetchall()[0][0]
+    assert n_got == n_want, f"row count {n_got} != {n_want}"
+    extra = con.execute(f"SELECT * FROM ({g} EXCEPT ALL {w}) LIMIT 3").fetchall()
+    missing = con.execute(f"SELECT * FROM ({w} EXCEPT ALL {g}) LIMIT 3").fetchall()
+    assert not extra and not missing, f"unexpected rows {extra}\nmissing rows {missing}"
