@@ -10,10 +10,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.temporal import latest_per_key
 from ledgerlake.sources.store import VersionedTable
 
 
@@ -67,11 +66,30 @@ def merge_pending(
     batch_col: str = "ingestion_timestamp", version_col: str = "updated_at",
 ) -> DataFrame:
     """Apply all pending batches at once: per key, the row of its last batch with the
-    greatest ``version_col`` (NULL lowest) replaces every stored row of that key."""
-    latest = latest_per_key(
-        pending, [key], [F.col(batch_col).desc(), F.col(version_col).desc_nulls_last()]
+    greatest ``version_col`` (NULL lowest) replaces every stored row of that key.
+
+    One window over stored and pending rows (partitioned by key) decides which
+    rows stay: stored rows of keys without pending rows, and the first pending
+    row of each key. Stored rows with a NULL key never match and always stay.
+    Remaining ties are broken by row content.
+    """
+    aligned = sync_columns(target, pending)
+    cols = pending.columns
+    both = aligned.withColumn("_new", F.lit(0)).unionByName(pending.withColumn("_new", F.lit(1)))
+    by_key = Window.partitionBy(key)
+    ordered = by_key.orderBy(
+        F.col("_new").desc(), F.col(batch_col).desc(), F.col(version_col).desc_nulls_last(),
+        *[F.col(c).asc_nulls_last() for c in cols],
+    )
+    marked = both.select(
+        "*",
+        F.max("_new").over(by_key).alias("_has_new"),
+        F.row_number().over(ordered).alias("_rn"),
+    )
+    keep = ((F.col("_new") == 0) & (F.col(key).isNull() | (F.col("_has_new") == 0))) | (
+        (F.col("_new") == 1) & (F.col("_rn") == 1)
     )
-    return upsert(sync_columns(target, latest), latest, [key])
+    return marked.filter(keep).select(*cols)
 
 
 def bronze_state(

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.temporal import event_gaps, latest_per_key
-from ledgerlake.sources.incremental import upsert
 from ledgerlake.sources.schemas import TRANSACTIONS
 from ledgerlake.sources.store import VersionedTable
 
@@ -33,30 +32,45 @@ def read_deliveries(spark: SparkSession, path: str, max_files_per_trigger: int |
     return reader.parquet(path)
 
 
-def merge_latest(stored: DataFrame | None, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Merge a batch into the per-id table keeping each id's newest version.
+def merge_latest(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """The per-id table after a batch: for each id, its newest version among the
+    stored row and the batch rows (greatest ingestion_timestamp, then updated_at).
 
-    Returns ``(merged, winners)`` where ``winners`` are the batch rows that
-    replaced or inserted an id. A row older than the stored one for its id
-    does not replace it.
+    A row older than the stored one for its id does not replace it. This is a
+    single window over stored and batch rows, so no derived input is joined
+    back onto itself.
     """
-    newest = latest_per_key(batch, ["transaction_id"], _newest_first())
     if stored is None:
-        return newest, newest
-    both = stored.withColumn("_stored", F.lit(True)).unionByName(
-        newest.withColumn("_stored", F.lit(False))
-    )
-    touched = both.join(newest.select("transaction_id"), "transaction_id", "left_semi")
-    winner = latest_per_key(touched, ["transaction_id"], _newest_first() + [F.col("_stored").desc()])
-    winners = winner.filter(~F.col("_stored")).drop("_stored")
-    merged = upsert(stored, winners, ["transaction_id"])
-    return merged, winners
+        return latest_per_key(batch, ["transaction_id"], _newest_first())
+    return latest_per_key(stored.unionByName(batch), ["transaction_id"], _newest_first())
+
+
+def batch_winners(merged: DataFrame, batch: DataFrame) -> DataFrame:
+    """The batch rows that the merge kept (they inserted or replaced an id)."""
+    keys = ["transaction_id", "ingestion_timestamp"]
+    cond = [merged[k] == batch[k] for k in keys] + [
+        merged["updated_at"].eqNullSafe(batch["updated_at"])
+    ]
+    return merged.join(batch.select(*keys, "updated_at").distinct(), cond, "left_semi")
 
 
 class _BatchTables:
     def __init__(self, spark: SparkSession, root: str, names: list[str]):
+        self.spark = spark
+        self.root = root
         self.tables = {n: VersionedTable(spark, f"{root}/{n}") for n in names}
 
+    def staged(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The micro-batch written to the shared staging folder and read back.
+
+        Later steps join it with stored tables several times; reading it from
+        files gives them one plain, stable input, and a replayed batch id
+        simply rewrites the same folder.
+        """
+        path = f"{self.root}/incoming/batch={batch_id:08d}"
+        batch.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(batch.schema).parquet(path)
+
     def previous(self, name: str, batch_id: int) -> DataFrame | None:
         t = self.tables[name]
         v = t.latest_version(at_most=batch_id)
@@ -87,7 +101,8 @@ def stream_upsert_transactions(
     tables = _BatchTables(spark, table_root, ["transactions"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merged, _ = merge_latest(tables.previous("transactions", batch_id), batch)
+        batch = tables.staged(batch, batch_id)
+        merged = merge_latest(tables.previous("transactions", batch_id), batch)
         tables.commit("transactions", merged, batch_id)
 
     query = _start(read_deliveries(spark, source_path, max_files_per_trigger), handle, checkpoint)
@@ -126,14 +141,15 @@ def stream_daily_totals(
     keys = ["date_key", "transaction_type"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = tables.staged(batch, batch_id)
         stored = tables.previous("transactions", batch_id)
-        merged, winners = merge_latest(stored, batch)
+        merged = tables.commit("transactions", merge_latest(stored, batch), batch_id)
+        winners = batch_winners(merged, batch)
         touched = winners.select(*keys)
         if stored is not None:
             replaced = stored.join(winners.select("transaction_id"), "transaction_id", "left_semi")
             touched = touched.unionByName(replaced.select(*keys))
         touched = touched.distinct()
-        merged = tables.commit("transactions", merged, batch_id)
         fresh = _daily_totals(_null_safe_groups(merged, touched, keys, "left_semi"))
         totals = tables.previous("totals", batch_id)
         if totals is not None:
@@ -174,14 +190,15 @@ def stream_rapid_transactions(
     tables = _BatchTables(spark, table_root, ["transactions", "counts"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = tables.staged(batch, batch_id)
         stored = tables.previous("transactions", batch_id)
-        merged, winners = merge_latest(stored, batch)
+        merged = tables.commit("transactions", merge_latest(stored, batch), batch_id)
+        winners = batch_winners(merged, batch)
         touched = winners.select("account_key")
         if stored is not None:
             replaced = stored.join(winners.select("transaction_id"), "transaction_id", "left_semi")
             touched = touched.unionByName(replaced.select("account_key"))
         touched = touched.filter(F.col("account_key").isNotNull()).distinct()
-        merged = tables.commit("transactions", merged, batch_id)
         fresh = _account_counts(merged.join(touched, "account_key", "left_semi"), minutes)
         counts = tables.previous("counts", batch_id)
         if counts is not None:

@@ -24,6 +24,11 @@ def ts(*a):
     return dt.datetime(*a, tzinfo=UTC)
 
 
+def naive(*a):
+    """A UTC instant as Spark returns it under a UTC session (no tzinfo)."""
+    return dt.datetime(*a)
+
+
 def test_growth_rate_rounds_half_away_from_zero(spark):
     # 8.01 on 8.00 is exactly 0.125 %, a tie that must round away from zero.
     rows = [(150, 100), (-50, -100), (5, 0), (5, None), (8.01, 8), (7.99, 8), (100.01, 300)]
@@ -211,9 +216,10 @@ def test_snapshot_catch_up_equals_run_by_run(spark):
                              for r in df.collect())
     assert pick(one_pass) == pick(history)
     assert pick(one_pass) == [
-        (1, "Basic", ts(2025, 1, 1), ts(2025, 1, 3)), (1, "Premium", ts(2025, 1, 3), None),
-        (2, "Basic", ts(2025, 1, 1), None), (3, "Premium", ts(2025, 1, 4), None),
-        (4, "Basic", ts(2025, 1, 5), None),
+        (1, "Basic", naive(2025, 1, 1), naive(2025, 1, 3)),
+        (1, "Premium", naive(2025, 1, 3), None),
+        (2, "Basic", naive(2025, 1, 1), None), (3, "Premium", naive(2025, 1, 4), None),
+        (4, "Basic", naive(2025, 1, 5), None),
     ]
 
 
@@ -224,8 +230,8 @@ def test_snapshot_hard_deletes_close_missing_keys(spark):
                                  (4, "Basic", ts(2025, 2, 1), ts(2025, 2, 2))])
     out = H.snapshot_hard_deletes(hist, src, ts(2026, 1, 1))
     got = sorted((r.customer_key, r.valid_from, r.valid_to) for r in out.collect())
-    assert got == [(1, ts(2025, 1, 1), ts(2025, 2, 1)), (1, ts(2025, 2, 1), None),
-                   (3, ts(2025, 1, 1), ts(2026, 1, 1)), (4, ts(2025, 2, 1), None)]
+    assert got == [(1, naive(2025, 1, 1), naive(2025, 2, 1)), (1, naive(2025, 2, 1), None),
+                   (3, naive(2025, 1, 1), naive(2026, 1, 1)), (4, naive(2025, 2, 1), None)]
 
 
 @pytest.mark.parametrize("failures,status", [(0, "pass"), (1, "warn"), (100, "warn"), (101, "error")])
