@@ -730,3 +730,44 @@ def metric_variance(
     return out.select("month", "metrics_volume", "fact_volume",
                       pct.alias("variance_percent")).filter(
         F.col("variance_percent") > threshold_percent)
+
+
+# Single checks returning their violating rows -----------------------------------
+
+
+def check_not_null(df: DataFrame, column: str) -> DataFrame:
+    """Rows where ``column`` is NULL."""
+    return df.filter(F.col(column).isNull())
+
+
+def check_unique(df: DataFrame, column: str, where: str | None = None) -> DataFrame:
+    """One row per non-NULL value of ``column`` occurring more than once, with its count."""
+    rows = df.filter(F.expr(where)) if where else df
+    return rows.filter(F.col(column).isNotNull()).groupBy(column).agg(
+        F.count(F.lit(1)).alias("occurrences")).filter(F.col("occurrences") > 1)
+
+
+def check_accepted_values(df: DataFrame, column: str, values: tuple) -> DataFrame:
+    """One row per non-NULL value outside ``values`` (exact text), with its count."""
+    return df.filter(F.col(column).isNotNull() & ~F.col(column).isin(*values)).groupBy(
+        column).agg(F.count(F.lit(1)).alias("occurrences"))
+
+
+def check_relationships(child: DataFrame, column: str, parent: DataFrame,
+                        field: str | None = None) -> DataFrame:
+    """Child rows whose non-NULL ``column`` has no parent row with an equal ``field``."""
+    keys = parent.select(F.col(field or column).alias(column)).distinct()
+    return child.filter(F.col(column).isNotNull()).join(keys, column, "left_anti")
+
+
+def check_relationships_where(child: DataFrame, column: str, parent: DataFrame, field: str,
+                              from_condition: str | None, to_condition: str | None) -> DataFrame:
+    """``check_relationships`` with a filter on each side (e.g. current parent rows only)."""
+    c = child.filter(F.expr(from_condition)) if from_condition else child
+    p = parent.filter(F.expr(to_condition)) if to_condition else parent
+    return check_relationships(c, column, p, field)
+
+
+def check_expression(df: DataFrame, predicate: str) -> DataFrame:
+    """Rows where the SQL ``predicate`` is false (a NULL result is not a violation)."""
+    return df.filter(~F.expr(predicate))

@@ -247,3 +247,18 @@ def test_compare_row_counts_threshold(spark):
     assert got == [2]
     got_all = sorted(r.g for r in Q.compare_row_counts(a, b, "g", missing_as_zero=True).collect())
     assert got_all == [2, 3]
+
+
+def test_single_checks_find_planted_defects(spark):
+    # One repeated key, one unknown type, one orphan key and one negative amount.
+    child = spark.createDataFrame(
+        [("t1", 1, "Deposit", 10.0), ("t1", 2, "deposit", -5.0), ("t3", 9, None, None)],
+        "id string, account_key long, transaction_type string, amount double")
+    parent = spark.createDataFrame([(1,), (2,)], "account_key long")
+    assert [r.id for r in Q.check_unique(child, "id").collect()] == ["t1"]
+    assert [r.transaction_type for r in Q.check_accepted_values(
+        child, "transaction_type", Q.TRANSACTION_TYPES).collect()] == ["deposit"]
+    assert [r.account_key for r in Q.check_relationships(child, "account_key", parent)
+            .collect()] == [9]
+    assert [r.id for r in Q.check_expression(child, "amount >= 0").collect()] == ["t1"]
+    assert [r.id for r in Q.check_not_null(child, "amount").collect()] == ["t3"]
