@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import expressions as E
@@ -245,3 +245,49 @@ def approx_amount_quantiles(transactions: DataFrame, accuracy: int = 10_000) ->
         "transaction_type", "n",
         F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"),
     )
+
+
+def dormant_accounts(
+    dim_account: DataFrame, transactions: DataFrame, dates: DataFrame, as_of: dt.date,
+    idle_days: int = 90,
+) -> DataFrame:
+    """Active accounts without any transaction in the ``idle_days`` days up to ``as_of``.
+
+    The last business day of each account is found by one aggregation over the
+    transactions (per account, map-side combined), then joined to the accounts.
+    Output: account_key, customer_key, account_type, balance, last_transaction_date
+    (NULL if the account never transacted) and days_idle (NULL likewise).
+    """
+    cal = dates.select("date_key", "full_date").filter(F.col("full_date").isNotNull()).distinct()
+    tx = join_small(
+        transactions.filter(F.col("account_key").isNotNull()).select("account_key", "date_key"),
+        cal, "date_key", "inner",
+    ).filter(F.col("full_date") <= F.lit(as_of))
+    last = tx.groupBy("account_key").agg(F.max("full_date").alias("last_transaction_date"))
+    active = dim_account.filter(F.col("account_status") == "Active").select(
+        "account_key", "customer_key", "account_type", "balance").distinct()
+    out = active.join(last, "account_key", "left").withColumn(
+        "days_idle", F.datediff(F.lit(as_of), F.col("last_transaction_date")))
+    return out.filter(
+        F.col("last_transaction_date").isNull() | (F.col("days_idle") > idle_days)
+    ).select("account_key", "customer_key", "account_type", "balance",
+             "last_transaction_date", "days_idle")
+
+
+def segment_migrations(customer_history: DataFrame) -> DataFrame:
+    """Customers moving between segments across their delivered versions.
+
+    For each version after a customer's first, the previous version's segment is
+    taken with ``lag`` (per customer, ordered by ``valid_from``); one row per
+    (from_segment, to_segment) pair with a change, with the number of moves and of
+    distinct customers. Segment text is compared exactly; NULL counts as a segment.
+    """
+    w = Window.partitionBy("customer_key").orderBy("valid_from")
+    moves = customer_history.select(
+        "customer_key",
+        F.lag("customer_segment").over(w).alias("from_segment"),
+        F.col("customer_segment").alias("to_segment"),
+        F.row_number().over(w).alias("_n"),
+    ).filter((F.col("_n") > 1) & ~F.col("from_segment").eqNullSafe(F.col("to_segment")))
+    return moves.groupBy("from_segment", "to_segment").agg(
+        F.count(F.lit(1)).alias("moves"), F.count_distinct("customer_key").alias("customers"))

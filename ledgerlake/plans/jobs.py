@@ -587,3 +587,18 @@ def metric_variance(spark: SparkSession, source_dir: str) -> DataFrame:
     more than 5 percent (warning level)."""
     wh = _wh(spark, source_dir)
     return Q.metric_variance(wh.customer_metrics(), wh.fact_transactions(), wh.bronze("dates"))
+
+
+# Further reports --------------------------------------------------------------
+
+
+def dormant_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Active accounts without a transaction in the 90 days up to the reporting date."""
+    wh = _wh(spark, source_dir)
+    return R.dormant_accounts(wh.dim_account(), wh.bronze("transactions"), wh.bronze("dates"),
+                              wh.clock.as_of)
+
+
+def segment_migrations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Counts of customers moving from one segment to another across their versions."""
+    return R.segment_migrations(_wh(spark, source_dir).dim_customer_history())

@@ -49,9 +49,11 @@ def assert_same_as_sql(con, spark_df, sql: str) -> None:
     gcols, wcols = _columns(con, "got_raw"), _columns(con, "want_raw")
     floats = [i for i, c in enumerate(wcols) if c[1] or gcols[i][1]]
     exact = [i for i in range(len(wcols)) if i not in floats]
+    def expr(cols, i):
+        return f'CAST("{cols[i][0]}" AS DOUBLE)' if i in floats else cols[i][2]
+
     def side(cols, rel):
-        sel = [f"{cols[i][2] if not (i in floats) else 'CAST(\"' + cols[i][0] + '\" AS DOUBLE)'} AS c{i}"
-               for i in range(len(cols))]
+        sel = [f"{expr(cols, i)} AS c{i}" for i in range(len(cols))]
         part = ", ".join(f"c{i}" for i in exact) or "1"
         order = ", ".join(f"c{i} NULLS FIRST" for i in floats) or "1"
         return (f"SELECT *, row_number() OVER (PARTITION BY {part} ORDER BY {order}) AS _rn "
