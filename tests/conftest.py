@@ -12,8 +12,6 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from ledgerlake.session import build_session  # noqa: E402
-
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
@@ -27,6 +25,8 @@ def scratch() -> Path:
 
 @pytest.fixture(scope="session")
 def spark(scratch):
+    from ledgerlake.session import build_session
+
     session = build_session(
         "local[8]",
         app_name="ledgerlake-tests",
