@@ -262,3 +262,31 @@ def test_single_checks_find_planted_defects(spark):
             .collect()] == [9]
     assert [r.id for r in Q.check_expression(child, "amount >= 0").collect()] == ["t1"]
     assert [r.id for r in Q.check_not_null(child, "amount").collect()] == ["t3"]
+
+
+def test_run_checks_counts_and_grades(spark):
+    # Made-up tables: a repeated key (twice), an unknown category, an orphan key on
+    # three rows, one NULL key and one failing expression.
+    parent = spark.createDataFrame([(1, "Savings"), (1, "credit"), (2, None)],
+                                   "k long, category string")
+    child = spark.createDataFrame([(1, 5), (7, -1), (7, 3), (7, 4), (None, 1)],
+                                  "k long, amount long")
+    checks = [
+        Q.Check("parent", "k", "unique"),
+        Q.Check("parent", "category", "accepted_values", values=Q.PRODUCT_CATEGORIES),
+        Q.Check("parent", "category", "not_null"),
+        Q.Check("child", "k", "relationships", parent="parent", parent_column="k"),
+        Q.Check("child", "k", "not_null", warn_if=0, error_if=0),
+        Q.Check("child", "amount", "expression", predicate="amount >= 0", severity="warn",
+                error_if=0),
+    ]
+    got = [tuple(r) for r in Q.run_checks(spark, {"parent": parent, "child": child}, checks)
+           .collect()]
+    assert got == [
+        ("parent", "k", "unique", 1, "warn"),
+        ("parent", "category", "accepted_values", 1, "warn"),
+        ("parent", "category", "not_null", 1, "warn"),
+        ("child", "k", "relationships", 3, "warn"),
+        ("child", "k", "not_null", 1, "error"),
+        ("child", "amount", "expression", 1, "warn"),
+    ]
