@@ -23,7 +23,7 @@ from ledgerlake.operators import reports as R
 from ledgerlake.operators.temporal import latest_per_key, rapid_events
 from ledgerlake.plans.warehouse import UTC, Warehouse
 from ledgerlake.sources.incremental import load_incremental, upsert
-from ledgerlake.sources.raw import delivery_glob, source_path
+from ledgerlake.sources.raw import delivery_glob
 from ledgerlake.sources.store import VersionedTable, new_run_path, publish
 
 # Mid-year cut used to rebuild the tables as the run before it stored them.
@@ -441,10 +441,6 @@ def source_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return Q.source_quality_report(spark, _wh(spark, source_dir).raw_tables())
 
 
-def raw_source_path(source_dir: str, table: str) -> str:
-    return source_path(source_dir, table)
-
-
 # Streams --------------------------------------------------------------------
 
 
