@@ -178,6 +178,7 @@ _SNAP_COLS = H.SNAPSHOT_COLUMNS
 
 
 def _customer_rows(spark, rows):
+    """Made-up customer deliveries: (key, segment, updated_at, ingestion time)."""
     schema = T.StructType([
         T.StructField("customer_key", T.LongType()), T.StructField("customer_id", T.StringType()),
         T.StructField("first_name", T.StringType()), T.StructField("last_name", T.StringType()),
