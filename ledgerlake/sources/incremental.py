@@ -108,6 +108,21 @@ def bronze_state(
     return merge_pending(base, pending, key, batch_col, version_col)
 
 
+def bronze_update(
+    source: DataFrame, target: DataFrame | None, key: str,
+    batch_col: str = "ingestion_timestamp", version_col: str = "updated_at",
+) -> DataFrame:
+    """The bronze table after one run over ``source``, as a DataFrame (no storage).
+
+    Without a target this is ``bronze_state``; with one, the rows newer than the
+    target's latest batch are merged onto it.
+    """
+    if target is None:
+        return bronze_state(source, key, batch_col, version_col)
+    pending = newer_rows(source, target, batch_col)
+    return merge_pending(target, pending, key, batch_col, version_col)
+
+
 def load_incremental(
     spark: SparkSession, source: DataFrame, table_path: str, key: str,
     batch_col: str = "ingestion_timestamp", version_col: str = "updated_at",

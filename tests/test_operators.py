@@ -291,3 +291,14 @@ def test_run_checks_counts_and_grades(spark):
         ("child", "k", "not_null", 1, "error"),
         ("child", "amount", "expression", 1, "warn"),
     ]
+
+
+def test_bronze_update_without_storage_matches_stored_load(spark, scratch):
+    from ledgerlake.sources.incremental import bronze_update
+
+    src = _deliveries(spark)
+    cut = ts(2025, 1, 4, 2)
+    first = bronze_update(src.filter(F.col("ingestion_timestamp") <= cut), None, "k")
+    after = bronze_update(src, first, "k")
+    rows = sorted(map(tuple, after.select("k", "v").collect()))
+    assert rows == [(1, "late"), (2, "v1"), (3, "v2")]
