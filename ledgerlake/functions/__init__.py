@@ -1,0 +1 @@
+"""Column-level business rules."""

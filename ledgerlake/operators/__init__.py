@@ -1,0 +1 @@
+"""DataFrame operators: temporal, metrics, dimensions, facts, reports, history, checks."""

@@ -1,0 +1 @@
+"""The layered build, runnable jobs and their reference SQL."""

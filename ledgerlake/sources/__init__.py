@@ -1,0 +1 @@
+"""Schemas, raw readers, incremental merges and versioned storage."""
