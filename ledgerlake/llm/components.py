@@ -1,0 +1,48 @@
+"""Connected components of a graph given as an edge table."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ledgerlake.llm.common import stored
+
+
+def _towards_smallest(edges: DataFrame, larger_only: bool) -> DataFrame:
+    """Link the neighbours of every node to the node's smallest neighbour.
+
+    With ``larger_only`` every neighbour that is larger than the node moves, else
+    the node itself and its smaller neighbours do.
+    """
+    if larger_only:
+        sides = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    else:
+        sides = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    least = sides.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
+    moved = sides.join(least, "a")
+    if larger_only:
+        moved = moved.where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    else:
+        moved = moved.select("b", "least").union(least.select("a", "least")).toDF("a", "b")
+    return moved.where("a <> b").distinct()
+
+
+def components(edges: DataFrame) -> DataFrame:
+    """The smallest node of its component for every node of ``edges`` (a, b).
+
+    Returns (node, component). Rows are re-pointed to ever smaller neighbours
+    until each node but the smallest has one edge, to the smallest; the number of
+    passes grows with the logarithm of the longest path. Only minima are gathered
+    per node, never lists of neighbours, so a node with very many edges is no
+    burden, and each pass is written to the shared folder.
+    """
+    edges = edges.select("a", "b").where("a <> b")
+    state = None
+    while True:
+        edges = stored(_towards_smallest(_towards_smallest(edges, True), False), "components")
+        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if now == state:
+            break
+        state = now
+    roots = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots)
