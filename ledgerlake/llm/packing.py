@@ -10,6 +10,7 @@ what then remains becomes sequences of smaller powers of two, so nothing is padd
 from __future__ import annotations
 
 import os
+from array import array
 from collections import defaultdict
 
 import numpy as np
@@ -21,64 +22,61 @@ from tokenizers import Tokenizer
 
 # Tokens packed together; a task holds about one such block.
 BLOCK_TOKENS = 1 << 22
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_200_000
 
 _ODD_BLANKS = regex.compile("[\x1c-\x1f]")
 _LETTERS = regex.compile(r"\p{L}+")
+# Small letters that need no normalisation, and characters beyond Latin-1, whose small
+# letters libraries do not agree on.
+_SMALL = regex.compile("[a-zß-öø-ÿ]+")
+_BEYOND = regex.compile("[^\x00-\xff]")
+# Byte-level models write bytes that cannot be printed as characters from 256 on.
+_HIDDEN = [*range(33), *range(127, 161), 173]
+_PRINTED = {b: 256 + i for i, b in enumerate(_HIDDEN)}
 
 
 class WordEncoder:
     """Ids of whole texts from a tokenizer that drops white space and ends words.
 
     Such a tokenizer reads every word on its own, so words met before come from a
-    cache, and new ones are encoded many at a time. Ids are little-endian 32-bit.
+    cache. Ids are little-endian 32-bit.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        vocabulary = self.tokenizer.get_vocab()
-        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         sample = "One, two\n three"
         self.by_word = self._encode(sample) == b"".join(map(self._encode, sample.split()))
         self.known: dict[str, bytes] = {}
+        self.marks = {m: self._encode(m) for m in ",."}
 
     def _encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def _learn(self, words: set[str]) -> None:
-        if len(self.known) + len(words) > CACHED_WORDS:
-            self.known.clear()
         # "word." is "word" and ".": both parts are tokens of their own.
         split = {w for w in words if w[-1] in ",." and len(w) > 1 and _LETTERS.fullmatch(w, endpos=len(w) - 1)}
-        single = {w[:-1] for w in split} | {w for w in words - split if _LETTERS.fullmatch(w)}
-        known = self.known
-        new = [w for w in single if w not in known]
-        ids = np.array(self.tokenizer.encode(" ".join(new), add_special_tokens=False).ids, "<u4")
-        cuts = np.flatnonzero(self.ends[ids]) + 1
-        if len(cuts) == len(new):
-            data, cuts = ids.tobytes(), [0, *(cuts * 4).tolist()]
-            known.update(zip(new, (data[a:b] for a, b in zip(cuts, cuts[1:]))))
-        else:
-            known.update((w, self._encode(w)) for w in new)
-        marks = {m: self._encode(m) for m in ",."}
-        known.update((w, known[w[:-1]] + marks[w[-1]]) for w in split)
-        known.update((w, self._encode(w)) for w in words - split if w not in known)
+        known, read = self.known, self.tokenizer.model.tokenize
+        for w in (words - split).union(w[:-1] for w in split):
+            if w not in known:
+                # The model alone is faster, and enough where there is nothing to normalise.
+                if _SMALL.fullmatch(w):
+                    printed = w if w.isascii() else w.encode().decode("latin-1").translate(_PRINTED)
+                    known[w] = array("I", [t.id for t in read(printed)]).tobytes()
+                else:
+                    known[w] = self._encode(w)
+        known.update((w, known[w[:-1]] + self.marks[w[-1]]) for w in split)
 
     def __call__(self, texts: list[str]) -> list[bytes]:
-        out = []
-        for text in texts:
-            if not self.by_word or _ODD_BLANKS.search(text):
-                out.append(self._encode(text))
-                continue
-            words = (text.lower() if text.isascii() and "<|" not in text else text).split()
-            try:
-                out.append(b"".join(map(self.known.__getitem__, words)))
-            except KeyError:
-                self._learn(set(words).difference(self.known))
-                out.append(b"".join([self.known[w] if w in self.known else self._encode(w) for w in words]))
-        return out
+        whole = {i for i, text in enumerate(texts) if not self.by_word or _ODD_BLANKS.search(text)}
+        words = [[] if i in whole else (text if "<|" in text or _BEYOND.search(text) else text.lower()).split()
+                 for i, text in enumerate(texts)]
+        distinct = set().union(*words)
+        if len(self.known) > CACHED_WORDS:
+            self.known.clear()
+        self._learn(distinct.difference(self.known))
+        find = self.known.__getitem__
+        return [self._encode(texts[i]) if i in whole else b"".join(map(find, own)) for i, own in enumerate(words)]
 
 
 _ENCODERS: dict[str, WordEncoder] = {}
