@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import expressions as E
-from ledgerlake.operators.joins import join_small
 from ledgerlake.operators.temporal import deduplicate_records, latest_per_key, validity_intervals
 from ledgerlake.sources.incremental import upsert
 
@@ -42,7 +41,7 @@ def dim_account(accounts: DataFrame, products: DataFrame, now: dt.datetime) -> D
         "product_key", "product_name", "product_category", "product_subcategory",
         "interest_rate", "monthly_fee",
     )
-    joined = join_small(latest, prod, "product_key", "left")
+    joined = latest.join(prod, "product_key", "left")
     return joined.select(
         *ACCOUNT_ATTRS,
         "product_name", "product_category", "product_subcategory", "interest_rate",

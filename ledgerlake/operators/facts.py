@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import expressions as E
-from ledgerlake.operators.joins import join_small
 from ledgerlake.operators.temporal import account_day_spine, point_in_time_join
 from ledgerlake.sources.incremental import upsert
 
@@ -58,13 +57,13 @@ def fact_transactions(
     cal = dim_date.select("date_key", "year", "quarter", "month", "is_weekend", "is_holiday")
 
     out = tx.join(acc, "account_key", "left")
-    out = join_small(out, prod, "product_key", "left")
+    out = out.join(prod, "product_key", "left")
     out = point_in_time_join(
         out, dim_customer, "customer_key", "created_at", ["customer_segment"],
         current_only=current_only,
     ).drop("_pit_from")
-    out = join_small(out, loc, "location_key", "left")
-    out = join_small(out, cal, "date_key", "left")
+    out = out.join(loc, "location_key", "left")
+    out = out.join(cal, "date_key", "left")
     out = out.select(
         "*",
         E.surrogate_key("transaction_id", "date_key").alias("transaction_sk"),
@@ -251,7 +250,7 @@ def account_running_balances(
     tx = transactions.filter(F.col("account_key").isNotNull()).select(
         "account_key", "date_key", signed.alias("_chg")
     )
-    tx = join_small(tx, day_of_key, "date_key", "inner")
+    tx = tx.join(day_of_key, "date_key", "inner")
     daily = tx.groupBy("account_key", "full_date").agg(F.sum("_chg").alias("_chg"))
 
     out = spine.join(daily, ["account_key", "full_date"], "left").withColumn(
@@ -331,7 +330,7 @@ def missed_by_event_time_increment(deliveries: DataFrame) -> DataFrame:
     prior = per_batch.select(
         "ingestion_timestamp", F.max("_batch_max").over(w).alias("prior_max_created_at")
     )
-    rows = join_small(deliveries, prior, "ingestion_timestamp", "inner")
+    rows = deliveries.join(prior, "ingestion_timestamp", "inner")
     missed = rows.filter(
         F.col("prior_max_created_at").isNotNull()
         & (F.col("created_at") <= F.col("prior_max_created_at"))

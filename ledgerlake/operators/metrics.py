@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import expressions as E
-from ledgerlake.operators.joins import join_small
 from ledgerlake.operators.temporal import period_growth, rapid_counts
 
 MONEY_SUM = "decimal(38,2)"
@@ -37,7 +36,7 @@ def _daily_then_monthly(
     tx = transactions.filter(F.col(key).isNotNull()).select(
         key, "date_key", "transaction_id", day_value.alias("_v"), F.col("fee_amount").alias("_f")
     )
-    tx = join_small(tx, _calendar(dates), "date_key", "left")
+    tx = tx.join(_calendar(dates), "date_key", "left")
     aggs = [
         F.count_distinct("transaction_id").alias("_n"),
         F.sum("_v").alias("_v"),
@@ -143,7 +142,7 @@ def customer_product_metrics(
     acc = accounts.filter(F.col("customer_key").isNotNull()).select(
         "customer_key", "product_key", "opened_date", "account_status"
     )
-    acc = join_small(acc, prod, "product_key", "left")
+    acc = acc.join(prod, "product_key", "left")
     active = F.when(
         (F.col("account_status") == "Active") & F.col("_matched"), F.col("product_key")
     )
@@ -175,7 +174,7 @@ def _transaction_groups(transactions: DataFrame, dates: DataFrame) -> DataFrame:
         "customer_key", "account_key", "transaction_type", "date_key", "transaction_amount",
         "fee_amount",
     )
-    tx = join_small(tx, _calendar(dates), "date_key", "left")
+    tx = tx.join(_calendar(dates), "date_key", "left")
     return tx.groupBy(
         "customer_key", "account_key", "transaction_type",
         E.month_start("full_date").alias("transaction_month"),

@@ -613,26 +613,19 @@ def quality_report(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFra
 
 # Checks configured by name only, built by their purpose ------------------------
 
-# Largest single transaction amount accepted without review.
-MAX_TRANSACTION_AMOUNT = 1_000_000
+# Allowed range of a transaction amount.
+MIN_TRANSACTION_AMOUNT = 0
+MAX_TRANSACTION_AMOUNT = 1_000_000_000
 
 
-def transaction_limits(transactions: DataFrame,
+def transaction_limits(transactions: DataFrame, min_amount: float = MIN_TRANSACTION_AMOUNT,
                        max_amount: float = MAX_TRANSACTION_AMOUNT) -> DataFrame:
-    """Transactions whose amount or fee lies outside the allowed limits: a negative or
-    above-limit amount, a negative fee, or a fee larger than the amount."""
-    amount, fee = F.col("transaction_amount"), F.col("fee_amount")
-    reasons = F.concat_ws(
-        ",",
-        F.when(amount < 0, F.lit("negative_amount")),
-        F.when(amount > max_amount, F.lit("amount_above_limit")),
-        F.when(fee < 0, F.lit("negative_fee")),
-        F.when(fee > amount, F.lit("fee_above_amount")),
-    )
+    """Transactions whose amount lies outside the allowed range; both limits are allowed."""
+    amount = F.col("transaction_amount")
     return transactions.select(
-        "transaction_id", "account_key", "transaction_type", "transaction_amount", "fee_amount",
-        reasons.alias("violations"),
-    ).filter(F.col("violations") != "")
+        "transaction_id", "account_key", "transaction_type", "transaction_amount",
+        F.when(amount < min_amount, "below_minimum").when(amount > max_amount, "above_maximum").alias("violation"),
+    ).filter(F.col("violation").isNotNull())
 
 
 FULL_RELATIONSHIPS = [
@@ -650,10 +643,11 @@ FULL_RELATIONSHIPS = [
 
 def referential_integrity_full(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
     """Every foreign key of the facts and the account dimension against its dimension,
-    with orphan row counts, graded at the error level."""
+    with orphan row counts; a single orphan is an error."""
     checks = [Check(t, c, "relationships", parent=p, parent_column=c)
               for t, c, p in FULL_RELATIONSHIPS]
-    return run_checks(spark, tables, checks)
+    counted = run_checks(spark, tables, checks)
+    return counted.withColumn("status", grade(F.col("failures"), warn_if=0, error_if=0))
 
 
 def balance_reconciliation_full(
@@ -664,20 +658,20 @@ def balance_reconciliation_full(
 
 
 def consistent_balances(
-    dim_account: DataFrame, fact_account_balances: DataFrame, tolerance: float = 0.0
+    dim_account: DataFrame, running_balances: DataFrame, tolerance: float = 0.0
 ) -> DataFrame:
-    """Accounts whose dimension balance differs from the closing balance of their last
-    day in the daily balance fact."""
-    w_last = fact_account_balances.groupBy("account_key").agg(
-        F.max_by("closing_balance", "full_date").alias("last_closing_balance"),
+    """Accounts whose dimension balance differs from their running balance, initial deposit
+    plus signed transactions, on the last day they were open."""
+    last = running_balances.groupBy("account_key").agg(
+        F.max_by("closing_balance", "full_date").alias("last_running_balance"),
         F.max("full_date").alias("last_day"),
     )
     dims = dim_account.select("account_key", F.col("balance").alias("dimension_balance")).distinct()
-    out = dims.join(w_last, "account_key", "inner").withColumn(
-        "difference", F.abs(F.col("dimension_balance") - F.col("last_closing_balance"))
+    out = dims.join(last, "account_key", "inner").withColumn(
+        "difference", F.abs(F.col("dimension_balance") - F.col("last_running_balance"))
     )
     return out.filter(F.col("difference") > tolerance).select(
-        "account_key", "last_day", "dimension_balance", "last_closing_balance", "difference"
+        "account_key", "last_day", "dimension_balance", "last_running_balance", "difference"
     )
 
 

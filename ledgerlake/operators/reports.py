@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import expressions as E
-from ledgerlake.operators.joins import join_small
 
 MONEY_SUM = "decimal(38,2)"
 
@@ -220,10 +219,7 @@ def approx_monthly_active_customers(
     shuffled; ``rsd`` is the relative standard deviation of each estimate.
     """
     cal = dates.select("date_key", "full_date").filter(F.col("full_date").isNotNull())
-    tx = join_small(
-        transactions.select("date_key", "customer_key", "account_key"), cal.distinct(),
-        "date_key", "inner",
-    )
+    tx = transactions.select("date_key", "customer_key", "account_key").join(cal.distinct(), "date_key")
     return tx.groupBy(E.month_start("full_date").alias("month")).agg(
         F.approx_count_distinct("customer_key", rsd).cast("double").alias("active_customers"),
         F.approx_count_distinct("account_key", rsd).cast("double").alias("active_accounts"),
@@ -259,10 +255,8 @@ def dormant_accounts(
     (NULL if the account never transacted) and days_idle (NULL likewise).
     """
     cal = dates.select("date_key", "full_date").filter(F.col("full_date").isNotNull()).distinct()
-    tx = join_small(
-        transactions.filter(F.col("account_key").isNotNull()).select("account_key", "date_key"),
-        cal, "date_key", "inner",
-    ).filter(F.col("full_date") <= F.lit(as_of))
+    tx = transactions.filter(F.col("account_key").isNotNull()).select("account_key", "date_key")
+    tx = tx.join(cal, "date_key").filter(F.col("full_date") <= F.lit(as_of))
     last = tx.groupBy("account_key").agg(F.max("full_date").alias("last_transaction_date"))
     active = dim_account.filter(F.col("account_status") == "Active").select(
         "account_key", "customer_key", "account_type", "balance").distinct()

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.expressions import growth_rate, whole_minutes_between
-from ledgerlake.operators.joins import join_small
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order_by: list[Column]) -> DataFrame:
@@ -180,4 +179,4 @@ def account_day_spine(
         "_day", F.explode(F.sequence(first, last))
     )
     cal = dates.withColumnRenamed("full_date", "_day")
-    return join_small(spine, cal, "_day", "inner").withColumnRenamed("_day", "full_date")
+    return spine.join(cal, "_day", "inner").withColumnRenamed("_day", "full_date")

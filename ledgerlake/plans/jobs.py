@@ -368,6 +368,14 @@ def snapshot_hard_deletes(
 # Checks ---------------------------------------------------------------------
 
 
+def _graded(wh: Warehouse, name: str, rows: DataFrame, warn_if: int = 0, error_if: int = 0,
+            severity: str = "error") -> DataFrame:
+    """Store a check's violating rows and, beside them, its count and status; return the rows."""
+    rows = wh.stored(f"checks/{name}/rows", rows)
+    wh.stored(f"checks/{name}/status", Q.graded_count(rows, name, warn_if, error_if, severity))
+    return rows
+
+
 def not_null_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw rows failing a declared not-null check."""
     return Q.not_null_violations(_wh(spark, source_dir).raw_tables())
@@ -391,28 +399,36 @@ def relationship_violations(spark: SparkSession, source_dir: str) -> DataFrame:
 def current_customer_relationship_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact transactions whose customer has no current dimension row."""
     wh = _wh(spark, source_dir)
-    return Q.current_customer_relationship_violations(wh.fact_transactions(), wh.dim_customer())
+    rows = Q.current_customer_relationship_violations(wh.fact_transactions(), wh.dim_customer())
+    return _graded(wh, "current_customer_relationship_violations", rows, error_if=100)
 
 
 def balance_expression_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily balance rows with a negative opening or closing balance."""
-    return Q.balance_expression_violations(_wh(spark, source_dir).fact_account_balances())
+    wh = _wh(spark, source_dir)
+    rows = Q.balance_expression_violations(wh.fact_account_balances())
+    return _graded(wh, "balance_expression_violations", rows, error_if=100)
 
 
 def reconcile_balances(spark: SparkSession, source_dir: str) -> DataFrame:
     """Active accounts whose balance disagrees with deposit plus completed transactions."""
     wh = _wh(spark, source_dir)
-    return Q.reconcile_balances(wh.dim_account(), wh.fact_transactions())
+    rows = Q.reconcile_balances(wh.dim_account(), wh.fact_transactions())
+    return _graded(wh, "reconcile_balances", rows, warn_if=100, error_if=500)
 
 
 def assert_positive_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact transactions with a negative amount."""
-    return Q.assert_positive_amounts(_wh(spark, source_dir).fact_transactions())
+    wh = _wh(spark, source_dir)
+    rows = Q.assert_positive_amounts(wh.fact_transactions())
+    return _graded(wh, "assert_positive_amounts", rows, error_if=100)
 
 
 def assert_valid_dates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Calendar rows outside 2020-01-01 to 2025-12-31."""
-    return Q.assert_valid_dates(_wh(spark, source_dir).dim_date())
+    wh = _wh(spark, source_dir)
+    rows = Q.assert_valid_dates(wh.dim_date())
+    return _graded(wh, "assert_valid_dates", rows, warn_if=100, error_if=500)
 
 
 def check_positive_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -542,7 +558,9 @@ def daily_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def transaction_limits(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bronze transactions whose amount or fee breaks the allowed limits (error level)."""
-    return Q.transaction_limits(_wh(spark, source_dir).bronze("transactions"))
+    wh = _wh(spark, source_dir)
+    rows = Q.transaction_limits(wh.bronze("transactions"))
+    return _graded(wh, "transaction_limits", rows)
 
 
 def referential_integrity_full(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -562,27 +580,32 @@ def balance_reconciliation_full(spark: SparkSession, source_dir: str) -> DataFra
     """Accounts of any status whose balance disagrees with deposit plus completed
     transactions by more than 1.00."""
     wh = _wh(spark, source_dir)
-    return Q.balance_reconciliation_full(wh.dim_account(), wh.fact_transactions())
+    rows = Q.balance_reconciliation_full(wh.dim_account(), wh.fact_transactions())
+    return _graded(wh, "balance_reconciliation_full", rows)
 
 
 def consistent_balances(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Accounts whose dimension balance differs from their last daily closing balance."""
+    """Accounts whose dimension balance differs from their last running balance."""
     wh = _wh(spark, source_dir)
-    return Q.consistent_balances(wh.dim_account(), wh.fact_account_balances())
+    rows = Q.consistent_balances(wh.dim_account(), G.account_running_balances(
+        wh.dim_account(), wh.bronze("dates"), wh.bronze("transactions"), wh.clock.as_of))
+    return _graded(wh, "consistent_balances", rows)
 
 
 def customer_metric_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers whose delivered account counts or volume disagree with the warehouse."""
     wh = _wh(spark, source_dir)
-    return Q.customer_metric_consistency(
+    rows = Q.customer_metric_consistency(
         wh.bronze("customers"), wh.dim_account(), wh.fact_transactions())
+    return _graded(wh, "customer_metric_consistency", rows)
 
 
 def metric_variance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Months whose volume in the customer metrics and the transaction fact differ by
     more than 5 percent (warning level)."""
     wh = _wh(spark, source_dir)
-    return Q.metric_variance(wh.customer_metrics(), wh.fact_transactions(), wh.bronze("dates"))
+    rows = Q.metric_variance(wh.customer_metrics(), wh.fact_transactions(), wh.bronze("dates"))
+    return _graded(wh, "metric_variance", rows, warn_if=10, severity="warn")
 
 
 # Further reports --------------------------------------------------------------
