@@ -19,7 +19,6 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlake.llm.common import MIX_A, MIX_B, mix, stored, text_bytes
@@ -114,8 +113,28 @@ def _by_part(part: np.ndarray, parts: int):
     return [(p, order[ends[p] : ends[p + 1]]) for p in range(parts) if ends[p] < ends[p + 1]]
 
 
+def _for_documents(docs: np.ndarray, values: np.ndarray, parts: int) -> pa.Table:
+    """Values of documents, packed into one row for each part of the documents."""
+    rows = [[p, *_blobs(docs[own], values[own])] for p, own in _by_part(mix(docs.astype(np.uint64)) % np.uint64(parts), parts)]
+    columns = list(zip(*rows)) or [[], [], []]
+    return pa.table([pa.array(c, k) for c, k in zip(columns, (pa.int32(), pa.binary(), pa.binary()))], ["part", "docs", "data"])
+
+
+def _by_document(rows: DataFrame, name: str, kind, width: int = 1) -> DataFrame:
+    """(doc_id, ``name``): all values of each document in one array, from packed rows."""
+
+    def gather(table: pa.Table) -> pa.Table:
+        docs, values = _read(table, "docs", np.int64), _read(table, "data", kind).reshape(-1, width)
+        order = np.argsort(docs, kind="stable")
+        docs, values = docs[order], values[order]
+        cut = np.flatnonzero(np.concatenate([[True], docs[1:] != docs[:-1]]))
+        return pa.table({"doc_id": docs[cut], name: pa.array([v.tobytes() for v in np.split(values, cut[1:])], pa.binary())})
+
+    return rows.groupBy("part").applyInArrow(gather, f"doc_id long, {name} binary")
+
+
 def _shared_keys(documents: DataFrame, length: int, parts: int) -> DataFrame:
-    """(doc_id, keys): the lower halves of a document's keys that others have too."""
+    """(doc_id, shared): the lower halves of a document's keys that others have too."""
 
     def ask(batches):
         for batch in batches:
@@ -140,14 +159,12 @@ def _shared_keys(documents: DataFrame, length: int, parts: int) -> DataFrame:
         start = np.flatnonzero(np.concatenate([[True], k[1:] != k[:-1]]))
         many = np.diff(np.append(start, len(k))) > 1
         rows = np.sort(order[np.repeat(many, np.diff(np.append(start, len(k))))])
-        docs, keys = docs[rows], keys[rows]
-        cut = np.flatnonzero(np.concatenate([[True], docs[1:] != docs[:-1]])) if len(docs) else []
-        return pa.table({"doc_id": pa.array(docs[cut], pa.int64()),
-                         "keys": pa.array([x.tobytes() for x in np.split(keys, cut[1:])][: len(cut)], pa.binary())})
+        return _for_documents(docs[rows], keys[rows], parts)
 
     asked = pa.schema([("part", pa.int32()), ("docs", pa.binary()), ("counts", pa.binary()), ("keys", pa.binary())])
     rows = documents.mapInArrow(ask, "part int, docs binary, counts binary, keys binary")
-    return rows.groupBy("part").applyInArrow(answer, "doc_id long, keys binary")
+    answers = rows.groupBy("part").applyInArrow(answer, "part int, docs binary, data binary")
+    return _by_document(answers, "shared", np.uint32)
 
 
 def _repeated_spans(documents: DataFrame, length: int, parts: int) -> DataFrame:
@@ -160,7 +177,7 @@ def _repeated_spans(documents: DataFrame, length: int, parts: int) -> DataFrame:
             found = []
             for i, shared in enumerate(batch.column("shared").to_pylist()):
                 key, first, last = runs(data[offsets[i] : offsets[i + 1]], length)
-                some = np.isin(key.astype(np.uint32), np.frombuffer(b"".join(shared), np.uint32))
+                some = np.isin(key.astype(np.uint32), np.frombuffer(shared, np.uint32))
                 found.append((key[some], np.full(some.sum(), ids[i]), first[some],
                               last[some] - first[some] + length, first[some] + offsets[i]))
             key, docs, first, sizes, at = map(np.concatenate, zip(*found))
@@ -201,15 +218,12 @@ def _repeated_spans(documents: DataFrame, length: int, parts: int) -> DataFrame:
                 shift = first[rest][run[new]] - (ends - size)[run[new]]
                 spans.append(np.stack([docs[rest][run[new]], starts[new] + shift, starts[last] + shift + length]))
         doc, start, end = np.concatenate(spans, axis=1)
-        order = np.lexsort((start, doc))
-        doc, pairs = doc[order], np.stack([start[order], end[order]], axis=1)
-        cut = np.flatnonzero(np.concatenate([[True], doc[1:] != doc[:-1]])) if len(doc) else np.zeros(0, int)
-        blobs = [x.tobytes() for x in np.split(pairs, cut[1:])][: len(cut)]
-        return pa.table({"doc_id": pa.array(doc[cut], pa.int64()), "spans": pa.array(blobs, pa.binary())})
+        return _for_documents(doc, np.stack([start, end], axis=1), parts)
 
     dealt = pa.schema([("part", pa.int32())] + [(c, pa.binary()) for c in ("key", "docs", "first", "sizes", "bytes")])
     rows = documents.mapInArrow(deal, "part int, key binary, docs binary, first binary, sizes binary, bytes binary")
-    return rows.groupBy("part").applyInArrow(settle, "doc_id long, spans binary")
+    found = rows.groupBy("part").applyInArrow(settle, "part int, docs binary, data binary")
+    return _by_document(found, "spans", np.int64, 2)
 
 
 def remove_repeated(documents: DataFrame, length: int = 50, whole_characters: bool = False) -> DataFrame:
@@ -230,9 +244,8 @@ def remove_repeated(documents: DataFrame, length: int = 50, whole_characters: bo
     documents = documents.drop(*added)
     names = documents.columns
     texts = documents.select("doc_id", "text").where("doc_id is not null and text is not null")
-    shared = _shared_keys(texts, length, parts).groupBy("doc_id").agg(F.collect_list("keys").alias("shared"))
-    spans = _repeated_spans(texts.join(shared, "doc_id"), length, 4 * parts)
-    spans = stored(spans.groupBy("doc_id").agg(F.collect_list("spans").alias("spans")), "repeated")
+    shared = _shared_keys(texts, length, parts)
+    spans = stored(_repeated_spans(texts.join(shared, "doc_id"), length, 4 * parts), "repeated")
 
     def cut(batches):
         for batch in batches:
@@ -241,7 +254,7 @@ def remove_repeated(documents: DataFrame, length: int = 50, whole_characters: bo
             for i, found in enumerate(batch.column("spans").to_pylist()):
                 text = data[offsets[i] : offsets[i + 1]]
                 if found:
-                    start, end = np.frombuffer(b"".join(found), np.int64).reshape(-1, 2).T
+                    start, end = np.frombuffer(found, np.int64).reshape(-1, 2).T
                     depth = np.bincount(start, minlength=len(text) + 1) - np.bincount(end, minlength=len(text) + 1)
                     inside = np.cumsum(depth[:-1]) > 0
                     removed.append(int(inside.sum()))
