@@ -169,6 +169,7 @@ def _shared_keys(documents: DataFrame, length: int, parts: int) -> DataFrame:
 
 def _repeated_spans(documents: DataFrame, length: int, parts: int) -> DataFrame:
     """(doc_id, spans): byte ranges, as pairs of 64-bit numbers, that earlier documents have."""
+    groups = 4 * parts  # small enough for sorting in memory
 
     def deal(batches):
         for batch in batches:
@@ -181,7 +182,7 @@ def _repeated_spans(documents: DataFrame, length: int, parts: int) -> DataFrame:
                 found.append((key[some], np.full(some.sum(), ids[i]), first[some],
                               last[some] - first[some] + length, first[some] + offsets[i]))
             key, docs, first, sizes, at = map(np.concatenate, zip(*found))
-            for p, rows in _by_part(key % np.uint64(parts), parts):
+            for p, rows in _by_part(key % np.uint64(groups), groups):
                 yield pa.RecordBatch.from_pylist([dict(zip(dealt.names, [int(p), *_blobs(
                     key[rows], docs[rows], first[rows], sizes[rows].astype(np.int32),
                     _take(data, at[rows], sizes[rows]))]))], schema=dealt)
@@ -245,7 +246,7 @@ def remove_repeated(documents: DataFrame, length: int = 50, whole_characters: bo
     names = documents.columns
     texts = documents.select("doc_id", "text").where("doc_id is not null and text is not null")
     shared = _shared_keys(texts, length, parts)
-    spans = stored(_repeated_spans(texts.join(shared, "doc_id"), length, 4 * parts), "repeated")
+    spans = stored(_repeated_spans(texts.join(shared, "doc_id"), length, parts), "repeated")
 
     def cut(batches):
         for batch in batches:
