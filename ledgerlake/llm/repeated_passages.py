@@ -199,10 +199,14 @@ def _repeated_spans(documents: DataFrame, length: int, parts: int) -> DataFrame:
         whole = _earlier(same, docs)
         spans = [np.stack([docs[whole], first[whole], first[whole] + sizes[whole]])]
         # Runs that differ but share their key may still have strings in common.
-        rest = np.flatnonzero(~whole)
-        rest = rest[np.unique(same[rest], return_index=True)[1]]
+        # Each is looked at once; what is found holds for its twins in the same document.
+        others = np.flatnonzero(~whole)
+        _, once, twin = np.unique(same[others], return_index=True, return_inverse=True)
+        twins, twin_ends = others[np.argsort(twin, kind="stable")], np.cumsum(np.bincount(twin))
+        rest = others[once]
         _, group, crowd = np.unique(key[rest], return_inverse=True, return_counts=True)
-        rest = rest[crowd[group] > 1]
+        shared = crowd[group] > 1
+        rest, twin_ends, n_twins = rest[shared], twin_ends[shared], np.bincount(twin)[shared]
         if len(rest):
             size = sizes[rest]
             text = _take(data, at[rest], size)
@@ -216,8 +220,12 @@ def _repeated_spans(documents: DataFrame, length: int, parts: int) -> DataFrame:
                 new = np.flatnonzero(np.concatenate(
                     [[True], (np.diff(starts) > 1) | (np.diff(run) > 0)]))
                 last = np.append(new[1:], len(starts)) - 1
-                shift = first[rest][run[new]] - (ends - size)[run[new]]
-                spans.append(np.stack([docs[rest][run[new]], starts[new] + shift, starts[last] + shift + length]))
+                run = run[new]
+                copies = n_twins[run]
+                rows = _take(twins, twin_ends[run] - copies, copies)
+                shift = first[rows] - np.repeat((ends - size)[run], copies)
+                spans.append(np.stack([docs[rows], np.repeat(starts[new], copies) + shift,
+                                       np.repeat(starts[last], copies) + shift + length]))
         doc, start, end = np.concatenate(spans, axis=1)
         return _for_documents(doc, np.stack([start, end], axis=1), parts)
 

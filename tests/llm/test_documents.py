@@ -90,6 +90,18 @@ def test_repeated_passages_equal_search(documents, rows):
     assert all(bytes(r.kept).decode() is not None for r in whole)
 
 
+def test_passage_repeated_inside_a_document_goes_everywhere(spark):
+    rng = random.Random(8)
+    text = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    for _ in range(3):
+        passage, ends = text(70), [text(30) for _ in range(4)]
+        # The long part with both ends stands twice in the later document, so its runs do too.
+        twice = ends[0] + passage + ends[1]
+        rows = [(1, ends[2] + passage + ends[3]), (2, twice + text(90) + twice)]
+        got = repeated_passages.remove_repeated(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+        assert {r.doc_id: (r.n_removed, r.n_spans) for r in got} == {1: (0, 0), 2: (140, 2)}
+
+
 def test_benchmark_phrases_equal_search(spark, documents, rows):
     texts = [t for _, t in rows if t]
     items = [(k, t[10:150]) for k, t in enumerate(texts[::9])] + [(90, None), (91, "..."), (92, "One, TWO"), (None, "zz zz"), (92, "One, TWO")]
