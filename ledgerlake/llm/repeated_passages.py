@@ -21,9 +21,11 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from ledgerlake.llm.common import MIX_A, MIX_B, mix, stored, text_bytes
+from ledgerlake.llm.common import MIX_A, MIX_B, mix, row_spans, stored, text_bytes
 
 GRAM = 16
+# Runs are sorted in portions of about this many bytes; a key is never cut in two.
+SORTED_BYTES = 1 << 20
 _BYTE = mix(np.arange(1, 257, dtype=np.uint64) * MIX_B)
 
 
@@ -95,6 +97,21 @@ def _take(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray
     return data[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)]
 
 
+def _shared_in_runs(data, at, sizes, docs, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(run, start, end): what strings of runs cover that a run of a smaller document has."""
+    text, ends = _take(data, at, sizes), np.cumsum(sizes)
+    room = np.repeat(ends, sizes) - np.arange(len(text))
+    starts = np.flatnonzero(room >= length)
+    run = np.repeat(np.arange(len(sizes)), sizes)[starts]
+    hit = _earlier(suffix_classes(text, room, length)[starts], docs[run])
+    starts, run = starts[hit], run[hit]
+    new = np.ones(len(starts), bool)
+    new[1:] = (np.diff(starts) > 1) | (np.diff(run) > 0)
+    last = np.append(new[1:], True)[: len(new)]
+    run, shift = run[new], (ends - sizes)[run[new]]
+    return run, starts[new] - shift, starts[last] - shift + length
+
+
 def _blobs(*arrays) -> list[bytes]:
     """Arrays packed for the exchange, in half the space that its own compression needs."""
     squeeze = zstandard.ZstdCompressor(level=1)
@@ -191,41 +208,34 @@ def _repeated_spans(documents: DataFrame, length: int, parts: int) -> DataFrame:
         key, docs = _read(table, "key", np.uint64), _read(table, "docs", np.int64)
         first, sizes = _read(table, "first", np.int64), _read(table, "sizes", np.int32).astype(np.int64)
         data = _read(table, "bytes", np.uint8)
-        at = np.cumsum(sizes) - sizes
+        ends = np.append(0, np.cumsum(sizes))
+        at = ends[:-1]
         # Equal runs: all but the smallest document's are repeated from end to end.
         powers = np.cumprod(np.full(int(sizes.max()), MIX_B))
-        place = np.arange(len(data)) - np.repeat(at, sizes)
-        same = mix(np.add.reduceat(_BYTE[data] * powers[place], at) + key)
+        same = np.zeros(len(key), np.uint64)
+        for a, b in row_spans(ends, SORTED_BYTES):
+            own = at[a:b] - at[a]
+            place = np.arange(ends[b] - ends[a]) - np.repeat(own, sizes[a:b])
+            same[a:b] = mix(np.add.reduceat(_BYTE[data[ends[a] : ends[b]]] * powers[place], own) + key[a:b])
         whole = _earlier(same, docs)
         spans = [np.stack([docs[whole], first[whole], first[whole] + sizes[whole]])]
-        # Runs that differ but share their key may still have strings in common.
-        # Each is looked at once; what is found holds for its twins in the same document.
+        # Runs that differ but share their key may still have strings in common. Each is
+        # looked at once; what is found holds for its twins in the same document.
         others = np.flatnonzero(~whole)
-        _, once, twin = np.unique(same[others], return_index=True, return_inverse=True)
-        twins, twin_ends = others[np.argsort(twin, kind="stable")], np.cumsum(np.bincount(twin))
+        _, once, twin, n_twins = np.unique(same[others], return_index=True, return_inverse=True, return_counts=True)
+        twins, first_twin = others[np.argsort(twin, kind="stable")], np.cumsum(n_twins) - n_twins
         rest = others[once]
         _, group, crowd = np.unique(key[rest], return_inverse=True, return_counts=True)
-        shared = crowd[group] > 1
-        rest, twin_ends, n_twins = rest[shared], twin_ends[shared], np.bincount(twin)[shared]
-        if len(rest):
-            size = sizes[rest]
-            text = _take(data, at[rest], size)
-            ends = np.cumsum(size)
-            room = np.repeat(ends, size) - np.arange(len(text))
-            starts = np.flatnonzero(room >= length)
-            run = np.repeat(np.arange(len(rest)), size)[starts]
-            hit = _earlier(suffix_classes(text, room, length)[starts], docs[rest][run])
-            starts, run = starts[hit], run[hit]
-            if len(starts):
-                new = np.flatnonzero(np.concatenate(
-                    [[True], (np.diff(starts) > 1) | (np.diff(run) > 0)]))
-                last = np.append(new[1:], len(starts)) - 1
-                run = run[new]
-                copies = n_twins[run]
-                rows = _take(twins, twin_ends[run] - copies, copies)
-                shift = first[rows] - np.repeat((ends - size)[run], copies)
-                spans.append(np.stack([docs[rows], np.repeat(starts[new], copies) + shift,
-                                       np.repeat(starts[last], copies) + shift + length]))
+        # Keys are independent of each other, so a few at a time are sorted.
+        by_key = np.argsort(group, kind="stable")
+        by_key = by_key[crowd[group[by_key]] > 1]
+        key_ends = np.append(0, np.cumsum(crowd[crowd > 1]))
+        for a, b in row_spans(np.append(0, np.cumsum(sizes[rest[by_key]]))[key_ends], SORTED_BYTES):
+            own = by_key[key_ends[a] : key_ends[b]]
+            run, start, end = _shared_in_runs(data, at[rest[own]], sizes[rest[own]], docs[rest[own]], length)
+            copies = n_twins[own[run]]
+            rows = _take(twins, first_twin[own[run]], copies)
+            spans.append(np.stack([docs[rows], first[rows] + np.repeat(start, copies), first[rows] + np.repeat(end, copies)]))
         doc, start, end = np.concatenate(spans, axis=1)
         return _for_documents(doc, np.stack([start, end], axis=1), parts)
 
