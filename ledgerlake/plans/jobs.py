@@ -1,8 +1,8 @@
 """Runnable jobs: each takes a Spark session and the folder of raw extracts, runs
 one step of the daily build (or a report or check on it) and returns the
-result as a DataFrame. Each job starts a fresh run folder under the session's
-shared storage root, loads the bronze tables it needs, and publishes the
-tables the step is responsible for.
+result as a DataFrame. Stored tables, histories and stream checkpoints have a fixed
+place for each folder of extracts under the session's shared storage root. So a job
+loads only pending deliveries and replaces the tables that its step is responsible for.
 
 The reporting clock is the close of business 2025 (``as_of`` 2025-12-31, load
 time 2026-01-01 00:00 UTC) so reruns reproduce their results.
@@ -22,9 +22,9 @@ from ledgerlake.operators import quality as Q
 from ledgerlake.operators import reports as R
 from ledgerlake.operators.temporal import latest_per_key, rapid_events
 from ledgerlake.plans.warehouse import UTC, Warehouse
-from ledgerlake.sources.incremental import load_incremental, upsert
+from ledgerlake.sources.incremental import load_incremental, source_mark, upsert
 from ledgerlake.sources.raw import delivery_glob
-from ledgerlake.sources.store import VersionedTable, new_run_path, publish
+from ledgerlake.sources.store import VersionedTable, new_run_path, publish, source_home
 
 # Mid-year cut used to rebuild the tables as the run before it stored them.
 MID_2025 = dt.datetime(2025, 7, 1, tzinfo=UTC)
@@ -98,14 +98,14 @@ def transaction_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Set aside raw transactions that fail the source checks, with the reasons.
 
     Quarantined rows are written to a quarantine table; the clean rows are
-    loaded into bronze. Returns the quarantined rows.
+    loaded into a bronze table of accepted transactions. Returns the quarantined rows.
     """
     wh = _wh(spark, source_dir)
     flagged = Q.quarantine_transactions(wh.raw("transactions"), wh.raw("accounts"))
     flagged = wh.stored("quarantine/flagged", flagged)
     bad = flagged.filter(F.col("reasons").isNotNull())
     clean = flagged.filter(F.col("reasons").isNull()).drop("reasons")
-    load_incremental(spark, clean, f"{wh.store_dir}/bronze/transactions", "transaction_id")
+    load_incremental(spark, clean, f"{wh.store_dir}/bronze/accepted_transactions", "transaction_id")
     return wh.stored("quarantine/transactions", bad)
 
 
@@ -326,30 +326,31 @@ def approx_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
 def customer_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     """Type-2 snapshot history of customers, applying every pending delivery batch.
 
-    The history is stored under the run folder; a rerun over the same folder
-    resumes from it and re-applies only batches after the last one stored.
+    A rerun resumes from the stored history and applies only batches after its last.
     """
-    return snapshot_into(spark, _wh(spark, source_dir).raw("customers"),
-                         new_run_path(spark, "customer_snapshot"))
+    wh = _wh(spark, source_dir)
+    return snapshot_into(spark, wh.raw("customers"), f"{wh.store_dir}/snapshots/customers")
 
 
 def snapshot_into(spark: SparkSession, deliveries: DataFrame, path: str) -> DataFrame:
-    """Apply the deliveries after the stored history's last batch; store and return it."""
+    """Apply the deliveries after the stored history's last batch; store and return it.
+
+    A history of deliveries that are no longer there is started anew.
+    """
+    marked = ["customer_key", "updated_at", "ingestion_timestamp"]
+    batch = F.col("ingestion_timestamp")
     table = VersionedTable(spark, path)
-    stored = table.read()
-    pending = deliveries
-    history = None
-    if stored is not None:
-        high = stored.agg(F.max("_batch")).first()[0]
-        if high is not None:
-            pending = deliveries.filter(F.col("ingestion_timestamp") > F.lit(high))
-        history = stored.drop("_batch")
-    if stored is not None and pending.limit(1).count() == 0:
-        return history
-    updated = H.customer_snapshot(history, pending)
-    high_new = pending.agg(F.max("ingestion_timestamp")).first()[0]
-    saved = table.commit(updated.withColumn("_batch", F.lit(high_new).cast("timestamp")))
-    return saved.drop("_batch")
+    history, pending = table.read(), deliveries
+    high = None if history is None else history.agg(F.max("_batch")).first()[0]
+    if high is not None and source_mark(deliveries.filter(batch <= F.lit(high)), marked) == table.source_mark():
+        history, pending = history.drop("_batch"), deliveries.filter(batch > F.lit(high))
+        if pending.isEmpty():
+            return history
+    else:
+        history = None
+    last = pending.agg(F.max(batch)).first()[0]
+    updated = H.customer_snapshot(history, pending).withColumn("_batch", F.lit(last).cast("timestamp"))
+    return table.commit(updated, source_mark=source_mark(deliveries, marked)).drop("_batch")
 
 
 def snapshot_hard_deletes(
@@ -460,8 +461,9 @@ def source_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
 # Streams --------------------------------------------------------------------
 
 
-def _stream_paths(spark: SparkSession, name: str) -> tuple[str, str]:
-    root = new_run_path(spark, name)
+def _stream_paths(spark: SparkSession, source_dir: str, name: str) -> tuple[str, str]:
+    """Folders of a stream's tables and checkpoint, from which its next run goes on."""
+    root = f"{source_home(spark, source_dir)}/streams/{name}"
     return f"{root}/tables", f"{root}/checkpoint"
 
 
@@ -469,7 +471,7 @@ def stream_upsert_transactions(spark: SparkSession, source_dir: str) -> DataFram
     """Keep bronze transactions current from the delivery stream, with a checkpoint."""
     from ledgerlake.streaming import transactions as S
 
-    tables, checkpoint = _stream_paths(spark, "stream_upsert_transactions")
+    tables, checkpoint = _stream_paths(spark, source_dir, "stream_upsert_transactions")
     return S.stream_upsert_transactions(
         spark, delivery_glob(source_dir, "transactions"), tables, checkpoint
     )
@@ -479,7 +481,7 @@ def stream_daily_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-day, per-type totals kept current from the delivery stream."""
     from ledgerlake.streaming import transactions as S
 
-    tables, checkpoint = _stream_paths(spark, "stream_daily_totals")
+    tables, checkpoint = _stream_paths(spark, source_dir, "stream_daily_totals")
     return S.stream_daily_totals(spark, delivery_glob(source_dir, "transactions"), tables, checkpoint)
 
 
@@ -487,7 +489,7 @@ def stream_rapid_transactions(spark: SparkSession, source_dir: str) -> DataFrame
     """Per-account rapid-transaction counts kept current from the delivery stream."""
     from ledgerlake.streaming import transactions as S
 
-    tables, checkpoint = _stream_paths(spark, "stream_rapid_transactions")
+    tables, checkpoint = _stream_paths(spark, source_dir, "stream_rapid_transactions")
     return S.stream_rapid_transactions(
         spark, delivery_glob(source_dir, "transactions"), tables, checkpoint
     )

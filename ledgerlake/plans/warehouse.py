@@ -1,11 +1,12 @@
 """The layered build: raw extracts -> bronze -> silver -> gold, with every layer
 memoised for one run.
 
-A ``Warehouse`` is one run over one raw location. With ``store_layers`` (the
-daily run) bronze tables are stored and loaded incrementally, and silver and
-gold tables are published (stored and read back, which also cuts lineage).
-Without it (a single job) the layers it depends on are plain DataFrames that
-compute the same rows, and only the job's own result is stored.
+A ``Warehouse`` is one run over one raw location. Its tables have a fixed place for
+each location, so a run goes on from what earlier ones stored: the growing bronze
+tables are loaded incrementally, and a published table replaces the one before.
+With ``store_layers`` (the daily run) silver and gold tables are published too;
+without it (a single job) the layers between are plain DataFrames that compute
+the same rows, and only the job's own result is stored.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from ledgerlake.operators import metrics as M
 from ledgerlake.sources.incremental import bronze_state, load_incremental
 from ledgerlake.sources.raw import read_source
 from ledgerlake.sources.schemas import SOURCES
-from ledgerlake.sources.store import new_run_path, publish
+from ledgerlake.sources.store import new_run_path, publish, source_home
 
 UTC = dt.timezone.utc
 
@@ -47,7 +48,8 @@ class Warehouse:
     """One run of the layered build over the raw tables at ``source_dir``.
 
     ``ingested_before`` limits every raw table to rows delivered before that
-    instant, which rebuilds the warehouse as an earlier daily run left it.
+    instant, which rebuilds the warehouse as an earlier daily run left it, in a
+    folder of its own.
     """
 
     spark: SparkSession
@@ -59,7 +61,9 @@ class Warehouse:
     _memo: dict = field(default_factory=dict, repr=False)
 
     def __post_init__(self):
-        if self.store_dir is None:
+        if self.store_dir is None and self.ingested_before is None:
+            self.store_dir = source_home(self.spark, self.source_dir)
+        elif self.store_dir is None:
             self.store_dir = new_run_path(self.spark, "warehouse")
 
     def _once(self, name, build):
@@ -91,22 +95,14 @@ class Warehouse:
     def bronze(self, table: str) -> DataFrame:
         """The bronze table.
 
-        A run that stores its layers loads it incrementally. Otherwise its rows
-        are computed from the raw deliveries in one pass; the tables that grow
-        with the data are written once to the run folder, since jobs read them
-        in several branches, while the small fixed ones stay plain DataFrames.
+        Tables that grow with the data are stored and only merge what is pending.
+        So are the small fixed ones in a run that stores its layers; otherwise
+        their rows are computed from the raw deliveries in one pass.
         """
-        if self.store_layers:
+        if self.store_layers or table in GROWING_TABLES:
             return self.load_bronze(table)
         _, key = SOURCES[table]
-
-        def build():
-            rows = bronze_state(self.raw(table), key)
-            if table in GROWING_TABLES:
-                return self.stored(f"bronze/{table}", rows)
-            return rows
-
-        return self._once(f"bronze.view.{table}", build)
+        return self._once(f"bronze.view.{table}", lambda: bronze_state(self.raw(table), key))
 
     # silver -----------------------------------------------------------------
 

@@ -123,6 +123,13 @@ def bronze_update(
     return merge_pending(target, pending, key, batch_col, version_col)
 
 
+def source_mark(deliveries: DataFrame, columns: list[str]) -> str:
+    """Number and joint hash of rows, to tell whether rows loaded earlier are still those."""
+    return deliveries.agg(
+        F.concat_ws(":", F.count(F.lit(1)).cast("string"), F.bit_xor(F.xxhash64(*columns)).cast("string"))
+    ).first()[0]
+
+
 def load_incremental(
     spark: SparkSession, source: DataFrame, table_path: str, key: str,
     batch_col: str = "ingestion_timestamp", version_col: str = "updated_at",
@@ -134,17 +141,25 @@ def load_incremental(
     run takes rows with ``batch_col`` strictly above the stored maximum (up to
     ``through`` when given) and merges them on ``key`` without deletes. After a
     stop, rerunning resumes from the last committed version; rerunning with
-    nothing new leaves the table unchanged.
+    nothing new leaves the table unchanged. If the batches loaded before are no
+    longer those of the source, it was replaced, and everything is loaded anew.
     """
-    if through is not None:
-        source = source.filter(F.col(batch_col) <= F.lit(through))
+    marked = [key, version_col, batch_col]
     table = VersionedTable(spark, table_path)
     stored = table.read()
     high = None if stored is None else stored.agg(F.max(batch_col)).first()[0]
+    if stored is not None:
+        loaded = source.filter(F.col(batch_col) <= F.lit(high)) if high is not None else source.limit(0)
+        if source_mark(loaded, marked) != table.source_mark():
+            stored = high = None
+    if through is not None:
+        source = source.filter(F.col(batch_col) <= F.lit(through))
     if high is None:
         first = source.agg(F.min(batch_col)).first()[0]
         if first is None:
-            return stored if stored is not None else table.commit(source.limit(0))
+            if stored is not None:
+                return stored
+            return table.commit(source.limit(0), source_mark=source_mark(source.limit(0), marked))
         # The first batch is stored whole; later pending batches merge onto it in
         # the same commit.
         base = source.filter(F.col(batch_col) == F.lit(first))
@@ -152,6 +167,7 @@ def load_incremental(
     else:
         base = stored
         pending = source.filter(F.col(batch_col) > F.lit(high))
-        if pending.limit(1).count() == 0:
+        if pending.isEmpty():
             return stored
-    return table.commit(merge_pending(base, pending, key, batch_col, version_col))
+    merged = merge_pending(base, pending, key, batch_col, version_col)
+    return table.commit(merged, source_mark=source_mark(source, marked))

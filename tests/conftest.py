@@ -40,5 +40,7 @@ def spark(scratch):
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(str(scratch / "checkpoints"))
+    # Every test run starts from empty tables.
+    session.conf.set("ledgerlake.warehouse.dir", str(scratch / "warehouse"))
     yield session
     session.stop()
