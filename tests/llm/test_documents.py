@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from ledgerlake.llm import decontamination, language, near_duplicates, packing, repeated_passages, token_counts
 
 SCHEMA = "doc_id long, text string, kept string, keys string"
@@ -165,6 +166,13 @@ def test_language_is_learned_and_letterless_texts_have_none(spark):
     assert {r.lang_pred for r in language.identify(labelled, None).collect()} == {"und"}
 
 
+def test_texts_stay_when_no_document_has_a_label(spark):
+    rows = [(1, "one two", None), (2, "été", None), (3, "12 !?", None), (4, None, None)]
+    unlabelled = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = corpus_pipeline.in_a_language(spark, unlabelled, "").collect()
+    assert sorted((r.doc_id, r.text, r.lang) for r in got) == rows[:2]
+
+
 def test_empty_tables(spark, documents):
     none = documents.limit(0)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
