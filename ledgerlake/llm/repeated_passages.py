@@ -11,6 +11,10 @@ see the whole corpus at once:
 3. Runs with the remaining keys are dealt out by key. Equal runs are settled by
    comparing ids; the others are sorted as suffixes by bucket-pointer refinement,
    which tells for every string the smallest document that has it.
+4. Where a widespread passage begins and ends, runs of all its documents have one key
+   but differ. Runs of such crowded keys are dealt out as single strings, by 64-bit
+   hashes, and of those that documents read together share only the smallest
+   document's: a task gets no more of a string than there are such portions.
 """
 
 from __future__ import annotations
@@ -26,15 +30,22 @@ from ledgerlake.llm.common import MIX_A, MIX_B, mix, row_spans, stored, text_byt
 GRAM = 16
 # Runs are sorted in portions of about this many bytes; a key is never cut in two.
 SORTED_BYTES = 1 << 20
+# A key with more runs than this, which fill a portion at 84 bytes each, is crowded.
+CROWD = SORTED_BYTES // 84
+# Strings of crowded keys are compared in portions of about this many before the exchange.
+STRINGS = 1 << 20
+# Keys are exchanged by their lower halves, whose last bit tells whether they are crowded.
+_KEY_BITS = np.uint32(0xFFFFFFFE)
 _BYTE = mix(np.arange(1, 257, dtype=np.uint64) * MIX_B)
 
 
-def _gram_hashes(data: np.ndarray) -> np.ndarray:
-    """Hash of the 16 bytes from every position on, built from halves."""
+def _gram_hashes(data: np.ndarray, length: int = GRAM) -> np.ndarray:
+    """Hash of the ``length`` bytes from every position on, built from halves."""
     h, size = _BYTE[data], 1
-    while size < GRAM:
-        h = h[:-size] * MIX_A + (h[size:] ^ (h[size:] >> np.uint64(29)))
-        size *= 2
+    while size < length:
+        step = min(size, length - size)
+        h = h[:-step] * MIX_A + (h[step:] ^ (h[step:] >> np.uint64(29)))
+        size += step
     return h ^ (h >> np.uint64(32))
 
 
@@ -97,6 +108,14 @@ def _take(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray
     return data[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)]
 
 
+def _joined(owner: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(owner, start, end): ranges that strings of ``length`` bytes cover, neighbours in one."""
+    new = np.ones(len(starts), bool)
+    new[1:] = (np.diff(starts) != 1) | (owner[1:] != owner[:-1])
+    last = np.append(new[1:], True)[: len(new)]
+    return owner[new], starts[new], starts[last] + length
+
+
 def _shared_in_runs(data, at, sizes, docs, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(run, start, end): what strings of runs cover that a run of a smaller document has."""
     text, ends = _take(data, at, sizes), np.cumsum(sizes)
@@ -104,12 +123,9 @@ def _shared_in_runs(data, at, sizes, docs, length: int) -> tuple[np.ndarray, np.
     starts = np.flatnonzero(room >= length)
     run = np.repeat(np.arange(len(sizes)), sizes)[starts]
     hit = _earlier(suffix_classes(text, room, length)[starts], docs[run])
-    starts, run = starts[hit], run[hit]
-    new = np.ones(len(starts), bool)
-    new[1:] = (np.diff(starts) > 1) | (np.diff(run) > 0)
-    last = np.append(new[1:], True)[: len(new)]
-    run, shift = run[new], (ends - sizes)[run[new]]
-    return run, starts[new] - shift, starts[last] - shift + length
+    run, start, end = _joined(run[hit], starts[hit], length)
+    shift = (ends - sizes)[run]
+    return run, start - shift, end - shift
 
 
 def _blobs(*arrays) -> list[bytes]:
@@ -150,15 +166,18 @@ def _by_document(rows: DataFrame, name: str, kind, width: int = 1) -> DataFrame:
     return rows.groupBy("part").applyInArrow(gather, f"doc_id long, {name} binary")
 
 
-def _shared_keys(documents: DataFrame, length: int, parts: int) -> DataFrame:
-    """(doc_id, shared): the lower halves of a document's keys that others have too."""
+def _shared_keys(documents: DataFrame, length: int, parts: int, crowd: int) -> DataFrame:
+    """(doc_id, shared): the lower halves of a document's keys that others have too, with
+    the last bit set if the key is crowded."""
 
     def ask(batches):
         for batch in batches:
             data, offsets = text_bytes(batch.column("text"))
             ids, keys, owner = batch.column("doc_id").to_numpy(zero_copy_only=False), [], []
             for i in range(len(ids)):
-                key = np.unique(runs(data[offsets[i] : offsets[i + 1]], length)[0])
+                key, first, last = runs(data[offsets[i] : offsets[i + 1]], length)
+                # Monotonous text makes long runs, which count by their length.
+                key = np.repeat(key, 1 + (last - first) // length)
                 keys.append(key)
                 owner.append(np.full(len(key), ids[i], np.int64))
             keys, owner = np.concatenate(keys), np.concatenate(owner)
@@ -166,17 +185,20 @@ def _shared_keys(documents: DataFrame, length: int, parts: int) -> DataFrame:
                 docs, counts = np.unique(owner[rows], return_counts=True)
                 rows = rows[np.argsort(owner[rows], kind="stable")]
                 yield pa.RecordBatch.from_pylist([dict(zip(("part", "docs", "counts", "keys"), [int(p), *_blobs(
-                    docs, counts.astype(np.uint32), keys[rows].astype(np.uint32))]))], schema=asked)
+                    docs, counts.astype(np.uint32), keys[rows].astype(np.uint32) & _KEY_BITS)]))], schema=asked)
 
     def answer(table: pa.Table) -> pa.Table:
         keys = _read(table, "keys", np.uint32)
         docs = np.repeat(_read(table, "docs", np.int64), _read(table, "counts", np.uint32))
         order = np.argsort(keys)
-        k = keys[order]
+        k, d = keys[order], docs[order]
         start = np.flatnonzero(np.concatenate([[True], k[1:] != k[:-1]]))
-        many = np.diff(np.append(start, len(k))) > 1
-        rows = np.sort(order[np.repeat(many, np.diff(np.append(start, len(k))))])
-        return _for_documents(docs[rows], keys[rows], parts)
+        size = np.diff(np.append(start, len(k)))
+        many = np.minimum.reduceat(d, start) < np.maximum.reduceat(d, start)
+        crowded = np.zeros(len(keys), np.uint32)
+        crowded[order] = np.repeat(size > crowd, size)
+        rows = np.sort(order[np.repeat(many, size)])
+        return _for_documents(docs[rows], keys[rows] | crowded[rows], parts)
 
     asked = pa.schema([("part", pa.int32()), ("docs", pa.binary()), ("counts", pa.binary()), ("keys", pa.binary())])
     rows = documents.mapInArrow(ask, "part int, docs binary, counts binary, keys binary")
@@ -187,27 +209,60 @@ def _shared_keys(documents: DataFrame, length: int, parts: int) -> DataFrame:
 def _repeated_spans(documents: DataFrame, length: int, parts: int) -> DataFrame:
     """(doc_id, spans): byte ranges, as pairs of 64-bit numbers, that earlier documents have."""
     groups = 4 * parts  # small enough for sorting in memory
+    nothing = np.zeros(0, np.uint8)
+
+    def packed(part, key, docs, first, sizes, data):
+        row = [int(part), *_blobs(key, docs, first, sizes.astype(np.int32), data)]
+        return pa.RecordBatch.from_pylist([dict(zip(dealt.names, row))], schema=dealt)
+
+    def deal_strings(strings):
+        """Strings of crowded keys: those that a smaller document here has are settled."""
+        key, docs, first = map(np.concatenate, zip(*strings))
+        hit = _earlier(key, docs)
+        if hit.any():
+            owner, start, end = _joined(docs[hit], first[hit], length)
+            yield packed(2 * groups + int(key[0] % np.uint64(groups)), nothing, owner, start, end - start, nothing)
+        key, docs, first = key[~hit], docs[~hit], first[~hit]
+        for p, rows in _by_part(key % np.uint64(groups), groups):
+            yield packed(groups + p, key[rows], docs[rows], first[rows], np.full(len(rows), length), nothing)
 
     def deal(batches):
+        strings, n_strings = [], 0
         for batch in batches:
             data, offsets = text_bytes(batch.column("text"))
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
             found = []
             for i, shared in enumerate(batch.column("shared").to_pylist()):
-                key, first, last = runs(data[offsets[i] : offsets[i + 1]], length)
-                some = np.isin(key.astype(np.uint32), np.frombuffer(shared, np.uint32))
+                text = data[offsets[i] : offsets[i + 1]]
+                key, first, last = runs(text, length)
+                half, shared = key.astype(np.uint32) & _KEY_BITS, np.frombuffer(shared, np.uint32)
+                some, crowded = np.isin(half, shared & _KEY_BITS), shared[shared & 1 > 0]
+                if len(crowded):
+                    single = np.isin(half, crowded & _KEY_BITS)
+                    # If two keys have one half, it is open which is crowded: both ways then.
+                    if len(np.unique(half[single])) == len(np.unique(key[single])):
+                        some &= ~single
+                    starts = _take(np.arange(len(text)), first[single], (last - first + 1)[single])
+                    strings.append((_gram_hashes(text, length)[starts], np.full(len(starts), ids[i]), starts))
+                    n_strings += len(starts)
+                    if n_strings > STRINGS:
+                        yield from deal_strings(strings)
+                        strings, n_strings = [], 0
                 found.append((key[some], np.full(some.sum(), ids[i]), first[some],
                               last[some] - first[some] + length, first[some] + offsets[i]))
             key, docs, first, sizes, at = map(np.concatenate, zip(*found))
             for p, rows in _by_part(key % np.uint64(groups), groups):
-                yield pa.RecordBatch.from_pylist([dict(zip(dealt.names, [int(p), *_blobs(
-                    key[rows], docs[rows], first[rows], sizes[rows].astype(np.int32),
-                    _take(data, at[rows], sizes[rows]))]))], schema=dealt)
+                yield packed(p, key[rows], docs[rows], first[rows], sizes[rows], _take(data, at[rows], sizes[rows]))
+        if strings:
+            yield from deal_strings(strings)
 
     def settle(table: pa.Table) -> pa.Table:
         key, docs = _read(table, "key", np.uint64), _read(table, "docs", np.int64)
         first, sizes = _read(table, "first", np.int64), _read(table, "sizes", np.int32).astype(np.int64)
         data = _read(table, "bytes", np.uint8)
+        if not len(data):  # single strings, or settled ranges, which have no key
+            hit = _earlier(key, docs) if len(key) else np.ones(len(docs), bool)
+            return _for_documents(docs[hit], np.stack([first, first + sizes], axis=1)[hit], parts)
         ends = np.append(0, np.cumsum(sizes))
         at = ends[:-1]
         # Equal runs: all but the smallest document's are repeated from end to end.
@@ -245,7 +300,9 @@ def _repeated_spans(documents: DataFrame, length: int, parts: int) -> DataFrame:
     return _by_document(found, "spans", np.int64, 2)
 
 
-def remove_repeated(documents: DataFrame, length: int = 50, whole_characters: bool = False) -> DataFrame:
+def remove_repeated(
+    documents: DataFrame, length: int = 50, whole_characters: bool = False, crowd: int = CROWD
+) -> DataFrame:
     """Add kept (the remaining bytes), n_bytes, n_removed and n_spans to every row.
 
     A byte is removed if it lies in a string of ``length`` bytes (24 at least) that
@@ -253,7 +310,8 @@ def remove_repeated(documents: DataFrame, length: int = 50, whole_characters: bo
     removed ranges. Texts are judged as given, not as left by other removals. A null
     text is empty, and rows without a doc_id keep their text whole. Cuts may fall
     inside a character of several bytes; with ``whole_characters`` kept then lacks the
-    rest of that character too, and is valid text.
+    rest of that character too, and is valid text. Runs of a key that has more than
+    ``crowd`` of them are compared string by string; the result is the same.
     """
     if length < GRAM + 8:
         raise ValueError(f"strings must have {GRAM + 8} bytes at least")
@@ -263,7 +321,7 @@ def remove_repeated(documents: DataFrame, length: int = 50, whole_characters: bo
     documents = documents.drop(*added)
     names = documents.columns
     texts = documents.select("doc_id", "text").where("doc_id is not null and text is not null")
-    shared = _shared_keys(texts, length, parts)
+    shared = _shared_keys(texts, length, parts, crowd)
     spans = stored(_repeated_spans(texts.join(shared, "doc_id"), length, parts), "repeated")
 
     def cut(batches):

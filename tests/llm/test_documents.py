@@ -73,7 +73,8 @@ def test_near_duplicates_equal_all_pairs(documents, rows, block):
     assert len(set(want.values())) < len(want)
 
 
-def test_repeated_passages_equal_search(documents, rows):
+@pytest.mark.parametrize("crowd", [repeated_passages.CROWD, 3, 0])
+def test_repeated_passages_equal_search(documents, rows, crowd):
     seen, want = set(), {}
     for i, text in rows:
         data = (text or "").encode()
@@ -84,10 +85,10 @@ def test_repeated_passages_equal_search(documents, rows):
                 gone[k : k + 50] = True
         seen.update(grams)
         want[i] = bytes(b for b, g in zip(data, gone) if not g), int(gone.sum()), int((np.diff(gone, prepend=False) & gone).sum())
-    got = repeated_passages.remove_repeated(documents).collect()
+    got = repeated_passages.remove_repeated(documents, crowd=crowd).collect()
     assert {r.doc_id: (bytes(r.kept), r.n_removed, r.n_spans) for r in got} == want
     assert sum(w[1] for w in want.values()) > 0
-    whole = repeated_passages.remove_repeated(documents, whole_characters=True).collect()
+    whole = repeated_passages.remove_repeated(documents, whole_characters=True, crowd=crowd).collect()
     assert all(bytes(r.kept).decode() is not None for r in whole)
 
 
