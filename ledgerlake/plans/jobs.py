@@ -337,12 +337,11 @@ def snapshot_into(spark: SparkSession, deliveries: DataFrame, path: str) -> Data
 
     A history of deliveries that are no longer there is started anew.
     """
-    marked = ["customer_key", "updated_at", "ingestion_timestamp"]
     batch = F.col("ingestion_timestamp")
     table = VersionedTable(spark, path)
     history, pending = table.read(), deliveries
     high = None if history is None else history.agg(F.max("_batch")).first()[0]
-    if high is not None and source_mark(deliveries.filter(batch <= F.lit(high)), marked) == table.source_mark():
+    if high is not None and source_mark(deliveries.filter(batch <= F.lit(high))) == table.source_mark():
         history, pending = history.drop("_batch"), deliveries.filter(batch > F.lit(high))
         if pending.isEmpty():
             return history
@@ -350,7 +349,7 @@ def snapshot_into(spark: SparkSession, deliveries: DataFrame, path: str) -> Data
         history = None
     last = pending.agg(F.max(batch)).first()[0]
     updated = H.customer_snapshot(history, pending).withColumn("_batch", F.lit(last).cast("timestamp"))
-    return table.commit(updated, source_mark=source_mark(deliveries, marked)).drop("_batch")
+    return table.commit(updated, source_mark=source_mark(deliveries)).drop("_batch")
 
 
 def snapshot_hard_deletes(

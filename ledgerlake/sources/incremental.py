@@ -123,11 +123,16 @@ def bronze_update(
     return merge_pending(target, pending, key, batch_col, version_col)
 
 
-def source_mark(deliveries: DataFrame, columns: list[str]) -> str:
-    """Number and joint hash of rows, to tell whether rows loaded earlier are still those."""
-    return deliveries.agg(
-        F.concat_ws(":", F.count(F.lit(1)).cast("string"), F.bit_xor(F.xxhash64(*columns)).cast("string"))
-    ).first()[0]
+def source_mark(deliveries: DataFrame) -> str:
+    """Number and joint hash of rows, to tell whether rows loaded earlier are still those.
+
+    Every column counts. Hashes are added up, as equal rows would cancel each other in an
+    exclusive or; nulls are hashed by their place, as the hash of a row skips them.
+    """
+    columns = sorted(deliveries.columns)
+    row = F.xxhash64(*columns, *[F.col(c).isNull() for c in columns])
+    return deliveries.agg(F.concat_ws(
+        ":", F.count(F.lit(1)).cast("string"), F.sum(row.cast("decimal(20,0)")).cast("string"))).first()[0]
 
 
 def load_incremental(
@@ -144,13 +149,12 @@ def load_incremental(
     nothing new leaves the table unchanged. If the batches loaded before are no
     longer those of the source, it was replaced, and everything is loaded anew.
     """
-    marked = [key, version_col, batch_col]
     table = VersionedTable(spark, table_path)
     stored = table.read()
     high = None if stored is None else stored.agg(F.max(batch_col)).first()[0]
     if stored is not None:
         loaded = source.filter(F.col(batch_col) <= F.lit(high)) if high is not None else source.limit(0)
-        if source_mark(loaded, marked) != table.source_mark():
+        if source_mark(loaded) != table.source_mark():
             stored = high = None
     if through is not None:
         source = source.filter(F.col(batch_col) <= F.lit(through))
@@ -159,7 +163,7 @@ def load_incremental(
         if first is None:
             if stored is not None:
                 return stored
-            return table.commit(source.limit(0), source_mark=source_mark(source.limit(0), marked))
+            return table.commit(source.limit(0), source_mark=source_mark(source.limit(0)))
         # The first batch is stored whole; later pending batches merge onto it in
         # the same commit.
         base = source.filter(F.col(batch_col) == F.lit(first))
@@ -170,4 +174,4 @@ def load_incremental(
         if pending.isEmpty():
             return stored
     merged = merge_pending(base, pending, key, batch_col, version_col)
-    return table.commit(merged, source_mark=source_mark(source, marked))
+    return table.commit(merged, source_mark=source_mark(source))

@@ -54,6 +54,18 @@ def test_replaced_source_is_loaded_anew(spark, extracts):
     assert rows.agg(F.max("ingestion_timestamp") < F.lit(CUT)).first()[0]
 
 
+@pytest.mark.parametrize("job", [jobs.bronze_customers, jobs.customer_snapshot])
+def test_values_restated_in_place_are_loaded(spark, data_root, extracts, job):
+    folder = extracts()
+    volume = F.sum("total_transaction_volume")
+    before = job(spark, folder).agg(volume).first()[0]
+    rows = spark.read.parquet(str(data_root / "sf0.001" / "src_customers.parquet"))
+    twice = (F.col("total_transaction_volume") * 2).cast("decimal(18,2)")
+    restated = rows.withColumn("total_transaction_volume", twice)
+    restated.write.mode("overwrite").parquet(f"{folder}/src_customers.parquet")
+    assert job(spark, folder).agg(volume).first()[0] == 2 * before
+
+
 def test_dimension_replaces_the_stored_one(spark, extracts):
     folder = extracts()
     first = _rows(jobs.dim_product(spark, folder))
