@@ -461,9 +461,27 @@ def source_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _stream_paths(spark: SparkSession, source_dir: str, name: str) -> tuple[str, str]:
-    """Folders of a stream's tables and checkpoint, from which its next run goes on."""
+    """Folders of a stream's tables and checkpoint, from which its next run goes on.
+
+    A stream takes every path once. So when a delivery file has changed since it was
+    first seen, the stream starts again in new folders and reads all files.
+    """
     root = f"{source_home(spark, source_dir)}/streams/{name}"
-    return f"{root}/tables", f"{root}/checkpoint"
+    files = spark.read.format("binaryFile").load(delivery_glob(source_dir, "transactions")).select(
+        "path", "length", "modificationTime")
+    record = VersionedTable(spark, f"{root}/files")
+    seen, start = record.read(), 1
+    if seen is not None:
+        start = seen.agg(F.max("start")).first()[0] or 1
+        if not seen.drop("start").join(files, "path", "left_semi").subtract(files).isEmpty():
+            seen, start = None, start + 1
+    new = files if seen is None else files.join(seen, "path", "left_anti")
+    if seen is None or not new.isEmpty():
+        new = new.withColumn("start", F.lit(start))
+        # Recorded before the stream reads: a change in between is noticed by the next run.
+        record.commit(new if seen is None else seen.unionByName(new))
+    folder = root if start == 1 else f"{root}/start-{start}"
+    return f"{folder}/tables", f"{folder}/checkpoint"
 
 
 def stream_upsert_transactions(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -80,3 +83,15 @@ def test_stream_goes_on_from_its_checkpoint(spark, extracts):
     root = f"{source_home(spark, folder)}/streams/stream_upsert_transactions/tables/transactions"
     assert _rows(jobs.stream_upsert_transactions(spark, folder)) == first
     assert VersionedTable(spark, root).latest_version() == 1
+
+
+def test_stream_reads_a_file_that_grows_in_place(spark, data_root, tmp_path):
+    rows = pq.read_table(data_root / "sf0.001" / "src_transactions.parquet")
+    early = rows.filter(pc.less(rows["ingestion_timestamp"], pa.scalar(CUT, rows["ingestion_timestamp"].type)))
+    pq.write_table(early, tmp_path / "src_transactions.parquet")
+    first = _rows(jobs.stream_upsert_transactions(spark, str(tmp_path)))
+    pq.write_table(rows, tmp_path / "src_transactions.parquet")
+    full = _rows(jobs.stream_upsert_transactions(spark, str(tmp_path)))
+    assert len(full) > len(first)
+    assert full == _rows(jobs.stream_upsert_transactions(spark, str(data_root / "sf0.001")))
+    assert _rows(jobs.stream_upsert_transactions(spark, str(tmp_path))) == full
