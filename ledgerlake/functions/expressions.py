@@ -112,6 +112,14 @@ def whole_minutes_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
     return F.floor(micros / F.lit(60_000_000)).cast("long")
 
 
+def great_circle_km(latitude: ColumnOrName, longitude: ColumnOrName,
+                    other_latitude: ColumnOrName, other_longitude: ColumnOrName) -> Column:
+    """Distance of two places given in degrees, on a sphere of radius 6371 km."""
+    lat, lon, lat2, lon2 = (F.radians(_col(c)) for c in (latitude, longitude, other_latitude, other_longitude))
+    haversine = F.pow(F.sin((lat2 - lat) / 2), 2) + F.cos(lat) * F.cos(lat2) * F.pow(F.sin((lon2 - lon) / 2), 2)
+    return 2 * 6371 * F.asin(F.sqrt(F.least(haversine, F.lit(1.0))))
+
+
 def month_start(date: ColumnOrName) -> Column:
     """First day of the month, as a DATE."""
     return F.trunc(_col(date), "month")

@@ -285,3 +285,27 @@ def segment_migrations(customer_history: DataFrame) -> DataFrame:
     ).filter((F.col("_n") > 1) & ~F.col("from_segment").eqNullSafe(F.col("to_segment")))
     return moves.groupBy("from_segment", "to_segment").agg(
         F.count(F.lit(1)).alias("moves"), F.count_distinct("customer_key").alias("customers"))
+
+
+def customer_cohort_retention(transactions: DataFrame, dates: DataFrame) -> DataFrame:
+    """Of the customers who began in a month, how many transact in each later one.
+
+    A customer's cohort is the month of their first transaction by business day.
+    Months up to the last one with any transaction appear, also those in which nobody
+    of the cohort was active. Transactions without a customer or calendar day are left out.
+    """
+    calendar = dates.where("full_date IS NOT NULL").select("date_key", E.month_start("full_date").alias("month")).distinct()
+    # At most one row per customer and month from here on.
+    months = transactions.where("customer_key IS NOT NULL").select("customer_key", "date_key").join(
+        calendar, "date_key").select("customer_key", "month").distinct()
+    first = F.min("month").over(Window.partitionBy("customer_key"))
+    active = months.withColumn("cohort_month", first).groupBy("cohort_month", "month").agg(
+        F.count(F.lit(1)).alias("active_customers"))
+    # One row per pair of months, whatever the number of customers.
+    sizes = active.where("month = cohort_month").select("cohort_month", F.col("active_customers").alias("cohort_size"))
+    last = active.agg(F.max("month")).scalar()
+    grid = sizes.withColumn("month", F.explode(F.sequence("cohort_month", last, F.expr("INTERVAL 1 MONTH"))))
+    count = F.coalesce("active_customers", F.lit(0))
+    return grid.join(active, ["cohort_month", "month"], "left").select(
+        "cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_since"), "cohort_size",
+        count.alias("active_customers"), (count / F.col("cohort_size") * 100).alias("retention_pct"))

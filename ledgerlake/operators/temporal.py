@@ -10,7 +10,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.expressions import growth_rate, whole_minutes_between
+from ledgerlake.functions.expressions import great_circle_km, growth_rate, whole_minutes_between
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order_by: list[Column]) -> DataFrame:
@@ -61,44 +61,42 @@ def period_growth(
     )
 
 
+def with_previous(
+    events: DataFrame, key: str, order: list[str], value: Column, name: str, split_by: str = "hour",
+) -> DataFrame:
+    """Add ``name``: ``value`` of the event that precedes this one within its key.
+
+    Events of one key are ordered by the columns ``order``, the first of which is a
+    time; ``value`` must sort as they do (a struct of them and what else to carry). One
+    key may hold a large share of all rows (a settlement account), so the ordering is
+    not done in one window per key: events are windowed per (key, ``split_by`` bucket
+    of the time), and the first event of each bucket takes the last value of the key's
+    previous non-empty bucket, found on the small per-bucket table. The result equals a
+    single ordered pass per key. The first event of a key gets NULL; rows with a NULL
+    key are ignored.
+    """
+    base = events.filter(F.col(key).isNotNull()).withColumn("_bucket", F.date_trunc(split_by, F.col(order[0])))
+    within = Window.partitionBy(key, "_bucket").orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    ordered = base.withColumn("_within", F.lag(value).over(within))
+    last = base.groupBy(key, "_bucket").agg(F.max(value).alias("_last"))
+    before = last.select(key, "_bucket", F.lag("_last").over(Window.partitionBy(key).orderBy("_bucket")).alias("_before"))
+    return ordered.join(before, [key, "_bucket"], "left").withColumn(
+        name, F.coalesce("_within", "_before")).drop("_bucket", "_within", "_before")
+
+
 def event_gaps(
     events: DataFrame, key: str = "account_key", ts: str = "created_at",
     tie: str = "transaction_id", split_by: str = "hour",
 ) -> DataFrame:
     """Each event after the first of its key, with the previous event's time and the gap.
 
-    Events of one key are ordered by ``ts`` then ``tie``. One key may hold a
-    large share of all rows (a settlement account), so the ordering is not done
-    in one window per key: events are windowed per (key, ``split_by`` bucket of
-    ``ts``), and the first event of each bucket takes the last time of the
-    key's previous non-empty bucket, found on the small per-bucket table. The
-    result equals a single ordered pass per key. Rows with a NULL key are
-    ignored. Output: the input columns plus ``previous_<ts>`` and ``gap_minutes``.
+    Events of one key are ordered by ``ts`` then ``tie`` (see ``with_previous``). Output:
+    the input columns plus ``previous_<ts>`` and ``gap_minutes``.
     """
-    prev_col = f"previous_{ts}"
-    base = events.filter(F.col(key).isNotNull()).withColumn(
-        "_bucket", F.date_trunc(split_by, F.col(ts))
-    )
-    w = Window.partitionBy(key, "_bucket").orderBy(F.col(ts).asc(), F.col(tie).asc_nulls_first())
-    ordered = base.withColumn(prev_col, F.lag(ts).over(w))
-
-    buckets = ordered.groupBy(key, "_bucket").agg(F.max(ts).alias("_last"))
-    wb = Window.partitionBy(key).orderBy("_bucket")
-    boundaries = buckets.withColumn("_prev_last", F.lag("_last").over(wb)).select(
-        key, "_bucket", "_prev_last"
-    )
-
-    within = ordered.filter(F.col(prev_col).isNotNull())
-    firsts = (
-        ordered.filter(F.col(prev_col).isNull())
-        .drop(prev_col)
-        .join(boundaries, [key, "_bucket"], "inner")
-        .withColumnRenamed("_prev_last", prev_col)
-        .filter(F.col(prev_col).isNotNull())
-    )
-    gaps = within.unionByName(firsts)
-    return gaps.drop("_bucket").withColumn(
-        "gap_minutes", whole_minutes_between(F.col(prev_col), F.col(ts))
+    previous = f"previous_{ts}"
+    gaps = with_previous(events, key, [ts, tie], F.col(ts), previous, split_by).select(*events.columns, previous)
+    return gaps.filter(F.col(previous).isNotNull()).withColumn(
+        "gap_minutes", whole_minutes_between(F.col(previous), F.col(ts))
     )
 
 
@@ -180,3 +178,27 @@ def account_day_spine(
     )
     cal = dates.withColumnRenamed("full_date", "_day")
     return spine.join(cal, "_day", "inner").withColumnRenamed("_day", "full_date")
+
+
+def impossible_travel(transactions: DataFrame, locations: DataFrame, km_per_hour: float = 900) -> DataFrame:
+    """Transactions too far from their customer's previous one to be reached in the time between.
+
+    ``transactions`` are deliveries, of which the last one per transaction counts.
+    Transactions without a customer, or at a place without valid coordinates (the online
+    channel), are passed over. Equal times at different places count.
+    """
+    latest = latest_per_key(
+        transactions.select("transaction_id", "customer_key", "location_key", "created_at", "updated_at", "ingestion_timestamp"),
+        ["transaction_id"], [F.col("ingestion_timestamp").desc(), F.col("updated_at").desc()])
+    places = locations.where(F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180)).select(
+        "location_key", "latitude", "longitude").distinct()
+    placed = latest.drop("updated_at", "ingestion_timestamp").join(places, "location_key")
+    carried = F.struct("created_at", "transaction_id", "location_key", "latitude", "longitude")
+    moves = with_previous(placed, "customer_key", ["created_at", "transaction_id"], carried, "previous")
+    moves = moves.withColumn("distance_km", great_circle_km(
+        "previous.latitude", "previous.longitude", "latitude", "longitude")).withColumn(
+        "elapsed_seconds", (F.unix_micros("created_at") - F.unix_micros("previous.created_at")) / 1e6)
+    return moves.where(F.col("distance_km") > km_per_hour * F.col("elapsed_seconds") / 3600).select(
+        "transaction_id", "customer_key", "created_at", "location_key",
+        F.col("previous.transaction_id").alias("previous_transaction_id"),
+        F.col("previous.location_key").alias("previous_location_key"), "distance_km", "elapsed_seconds")

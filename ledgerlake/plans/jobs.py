@@ -20,9 +20,13 @@ from ledgerlake.operators import facts as G
 from ledgerlake.operators import history as H
 from ledgerlake.operators import quality as Q
 from ledgerlake.operators import reports as R
+from ledgerlake.operators.backfill import repair_months
+from ledgerlake.operators.identity import customer_identity_groups as identity_groups
+from ledgerlake.operators.temporal import impossible_travel as travel_alerts
 from ledgerlake.operators.temporal import latest_per_key, rapid_events
 from ledgerlake.plans.warehouse import UTC, Warehouse
 from ledgerlake.sources.incremental import load_incremental, source_mark, upsert
+from ledgerlake.sources.months import MonthlyTable
 from ledgerlake.sources.raw import delivery_glob
 from ledgerlake.sources.store import VersionedTable, new_run_path, publish, source_home
 
@@ -203,6 +207,11 @@ def fact_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh.stored("gold/fact_transactions", wh.fact_transactions())
 
 
+def _fact_by_month(wh: Warehouse) -> MonthlyTable:
+    """The incrementally kept transaction fact, stored by month."""
+    return MonthlyTable(wh.spark, f"{wh.store_dir}/gold/fact_transactions_by_month", wh.fact_transactions().schema)
+
+
 def fact_transactions_incremental(
     spark: SparkSession, source_dir: str, cut: dt.datetime = MID_2025
 ) -> DataFrame:
@@ -211,7 +220,21 @@ def fact_transactions_incremental(
     target = before.stored("gold/fact_transactions", before.fact_transactions())
     wh = _wh(spark, source_dir)
     merged = G.fact_transactions_incremental(target, wh.build_fact, wh.bronze("transactions"))
-    return wh.stored("gold/fact_transactions_incremental", merged)
+    return _fact_by_month(wh).replace(merged)
+
+
+def backfill_late_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repair the incrementally kept transaction fact, month by month, and report the changes.
+
+    The daily event-time merge misses late transactions and settled versions. Months that
+    lack some are replaced; a run after that finds nothing to do.
+    """
+    wh = _wh(spark, source_dir)
+    fact = _fact_by_month(wh)
+    if fact.folders() is None:
+        fact_transactions_incremental(spark, source_dir)
+    changes = repair_months(fact, wh.bronze("transactions"), wh.build_fact)
+    return wh.stored("gold/backfill_late_transactions", changes)
 
 
 def fact_transactions_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -640,3 +663,20 @@ def dormant_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
 def segment_migrations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Counts of customers moving from one segment to another across their versions."""
     return R.segment_migrations(_wh(spark, source_dir).dim_customer_history())
+
+
+def customer_identity_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer keys that belong to one person, by shared customer ids and emails."""
+    return identity_groups(_wh(spark, source_dir).raw("customers"))
+
+
+def impossible_travel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Transactions made farther from the customer's previous one than 900 km an hour allow."""
+    wh = _wh(spark, source_dir)
+    return travel_alerts(wh.raw("transactions"), wh.bronze("locations"))
+
+
+def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month of first transactions: how many customers transact in each later month."""
+    wh = _wh(spark, source_dir)
+    return R.customer_cohort_retention(wh.bronze("transactions"), wh.bronze("dates"))

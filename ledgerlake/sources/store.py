@@ -60,6 +60,16 @@ def new_run_path(spark: SparkSession, name: str) -> str:
     return f"{storage_root(spark)}/ledgerlake/{name}/run-{uuid.uuid4().hex}"
 
 
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate table to a fresh folder and read it back.
+
+    Later steps start from the files, so a lost executor costs only the tasks it ran.
+    """
+    path = new_run_path(df.sparkSession, f"stages/{name}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def warehouse_root(spark: SparkSession) -> str:
     """The shared folder for tables that later sessions go on with.
 
