@@ -12,7 +12,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import decontamination, language, near_duplicates, packing, page_text, repeated_passages
+from ledgerlake.llm import alignment, decontamination, infilling, language, near_duplicates, packing, page_text
+from ledgerlake.llm import repeated_passages, secret_scans
 from ledgerlake.llm import token_counts as counts
 from ledgerlake.llm import web_archives as archives
 from ledgerlake.llm.common import table
@@ -92,3 +93,37 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted language of every document, learned from two thirds of them."""
     return language.document_languages(table(spark, folder, "documents"))
+
+
+def secrets_found(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds passwords, keys and random strings."""
+    documents = table(spark, folder, "documents")
+    found = secret_scans.find_secrets(documents, secret_scans.fit(secret_scans.labelled_samples(documents)))
+
+    def count(kind: str):
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def written(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    known = F.filter("spans", lambda s: s["kind"] != secret_scans.RANDOM)
+    return found.select("doc_id", *map(count, secret_scans.PATTERNS),
+                        F.sha2(written(known).cast("binary"), 256).alias("base_sha256"), written("spans").alias("spans"))
+
+
+def infilled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document rearranged for fill-in-the-middle training, and rebuilt from that."""
+    made = infilling.fill_in_middle(table(spark, folder, "documents"))
+    back = infilling.original(F.col("output"), F.col("form"))
+    return made.select(
+        "doc_id", F.col("n_lines").alias("n"), "form", "prefix_chars", "middle_chars",
+        F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"), F.sha2(back.cast("binary"), 256).alias("restored_sha256"))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece model match in every document."""
+    aligned = alignment.align(
+        table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_a") == 0, "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    return aligned.select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
