@@ -9,6 +9,8 @@ Only the pairs of the other groups are counted by pair and shuffled.
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,7 +27,11 @@ from ledgerlake.llm.common import row_spans, stored, text_bytes
 # the counts of rarer ones are joined.
 FREQUENT_PAIRS = 1_000_000
 # Different pairs that a task holds before it hands them on.
-HELD_PAIRS = 2_000_000
+HELD_PAIRS = 1_000_000
+# What a worker keeps of the words it has read.
+CACHED_BYTES = 64 << 20
+
+_WORD = re.compile(r"\s*\S+|\s+")
 
 
 def _byte_level() -> dict[str, int]:
@@ -66,17 +72,51 @@ class TokenizerPair:
         self.second_sizes = np.array([len(b) for b in self.second_bytes])
         # For each id of the first vocabulary that of the second with the same bytes, or -1.
         self.same = np.array([same.get(b, -1) for b in self.first_bytes])
-
-    def encode(self, texts: list[str | None]) -> tuple[list, list]:
-        """Ids of both for every text; none where either does not give back the text's bytes."""
+        # No token of either reaches from a word into the blanks after it, so words met
+        # before come from a cache. Texts with a blank that longer pieces hold are read whole.
+        pieces = [piece.decode() for piece in same if len(piece) > 1]
+        blanks = {c for piece in pieces for c in piece if c.isspace()} - {" "}
+        self.joins = re.compile(f"[\x1c-\x1f{re.escape(''.join(blanks))}]")
+        sample = " ﬁ  é\n x "
+        self.by_word = (self.second.normalize(sample) == ("▁" + sample.replace(" ", "▁"))
+                        and not any(re.search("[^ ] ", piece) for piece in pieces))
+        self.known: dict[str, tuple[bytes, bytes, bool]] = {}
+        self.size = 0
+
+    def _encode(self, texts: list[str]) -> list[tuple[bytes, bytes, bool]]:
+        """Packed ids of both for every text, and whether both give back its bytes."""
+        first = self.first.encode_batch_fast(texts, add_special_tokens=False)
+        # The second adds a space, but not to nothing. Before another blank it is a token of its own.
+        second = self.second.encode([t.removeprefix(" ") for t in texts], num_threads=1)
+        found = []
+        for text, a, b in zip(texts, (e.ids for e in first), second):
+            b = [self.second.piece_to_id("▁")] if text == " " else b if text[0] == " " else b[1:]
+            same = (b"".join(map(self.first_bytes.__getitem__, a)) == text.encode()
+                    == b"".join(map(self.second_bytes.__getitem__, b)))
+            found.append((array("I", a).tobytes(), array("I", b).tobytes(), same))
+        return found
+
+    def _learn(self, words: list[str]) -> None:
+        """Keep the ids of words with the blanks before them."""
+        for word, found in zip(words, self._encode(words)):
+            self.known[word] = found
+            self.size += len(word) + len(found[0]) + len(found[1]) + 250
+
+    def encode(self, texts: list[str | None]) -> tuple[list[bytes], list[bytes]]:
+        """Packed ids of both for every text; none where either does not give back the text's bytes."""
+        if self.size > CACHED_BYTES:
+            self.known.clear()
+            self.size = 0
         spaced = [" " + (t or "") for t in texts]
-        first = [e.ids for e in self.first.encode_batch_fast(spaced, add_special_tokens=False)]
-        second = self.second.encode([t or "" for t in texts], num_threads=1)
-        for k, text in enumerate(spaced):
-            whole = text.encode()
-            if (len(whole) == 1 or b"".join(map(self.second_bytes.__getitem__, second[k])) != whole
-                    or b"".join(map(self.first_bytes.__getitem__, first[k])) != whole):
-                first[k], second[k] = [], []
+        whole = [not self.by_word or self.joins.search(t) is not None for t in spaced]
+        words = [[] if w else _WORD.findall(t) for t, w in zip(spaced, whole)]
+        self._learn(list(set().union(*words).difference(self.known)))
+        first, second = [], []
+        for text, alone, own in zip(spaced, whole, words):
+            parts = self._encode([text]) if alone else [self.known[w] for w in own]
+            fits = len(text) > 1 and all(p[2] for p in parts)
+            first.append(b"".join([p[0] for p in parts]) if fits else b"")
+            second.append(b"".join([p[1] for p in parts]) if fits else b"")
         return first, second
 
 
@@ -126,10 +166,6 @@ def _blocks(batches):
             yield batch.slice(start, end - start), a[of_a[0] : of_a[-1]], of_a - of_a[0], b[of_b[0] : of_b[-1]], of_b - of_b[0]
 
 
-def _packed(ids: list[list[int]]) -> pa.Array:
-    return pa.array([np.array(i, "<u4").tobytes() for i in ids], pa.binary())
-
-
 def encode_documents(documents: DataFrame, first: str, second: str) -> DataFrame:
     """(row, doc_id, a, b): each row's ids of both tokenizers as packed 32-bit numbers.
 
@@ -144,7 +180,7 @@ def encode_documents(documents: DataFrame, first: str, second: str) -> DataFrame
                 part = batch.slice(start, end - start)
                 a, b = pair.encode(part.column("text").to_pylist())
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(range(row, row + len(part)), pa.int64()), part.column("doc_id"), _packed(a), _packed(b)],
+                    [pa.array(range(row, row + len(part)), pa.int64()), part.column("doc_id"), pa.array(a, pa.binary()), pa.array(b, pa.binary())],
                     ["row", "doc_id", "a", "b"])
                 row += len(part)
 
@@ -281,6 +317,8 @@ def align(documents: DataFrame, first: str, second: str, frequent_pairs: int = F
     known = counts.select("a", "b", "n").join(highest, "b")
     rest = encoded.select("row", "a", "b").mapInArrow(rare, "row long, a int, b int").join(known, ["a", "b"]).groupBy("row").agg(
         F.sum("n").alias("rare_sum"), F.count_if(F.col("n") == F.col("highest")).alias("rare_best"))
+    # Stored, so that its size is known and the ids need no exchange while it is small.
+    rest = stored(rest, "rare_pairs")
 
     def score(batches):
         pair, written = TokenizerPair.of(first, second), _Written()
