@@ -8,6 +8,7 @@ Only the pairs of the other groups are counted by pair and shuffled.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from array import array
@@ -16,6 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +34,8 @@ HELD_PAIRS = 1_000_000
 CACHED_BYTES = 64 << 20
 
 _WORD = re.compile(r"\s*\S+|\s+")
+# How a byte-level tokenizer splits texts before it merges bytes.
+_PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
 def _byte_level() -> dict[str, int]:
@@ -61,6 +65,7 @@ class TokenizerPair:
         self.first_bytes = [b""] * (max(vocabulary.values()) + 1)
         for token, i in vocabulary.items():
             self.first_bytes[i] = bytes(byte[c] for c in token)
+        self.fast = self._same_by_ranks(first)
         self.second_bytes, same = [], {}
         for i in range(self.second.get_piece_size()):
             piece = self.second.id_to_piece(i)
@@ -80,44 +85,56 @@ class TokenizerPair:
         sample = " ﬁ  é\n x "
         self.by_word = (self.second.normalize(sample) == ("▁" + sample.replace(" ", "▁"))
                         and not any(re.search("[^ ] ", piece) for piece in pieces))
-        self.known: dict[str, tuple[bytes, bytes, bool]] = {}
-        self.size = 0
-
-    def _encode(self, texts: list[str]) -> list[tuple[bytes, bytes, bool]]:
-        """Packed ids of both for every text, and whether both give back its bytes."""
-        first = self.first.encode_batch_fast(texts, add_special_tokens=False)
+        self._forget()
+
+    def _same_by_ranks(self, file: str) -> tiktoken.Encoding | None:
+        """A faster reader of the first vocabulary, if its merges are numbered in their order."""
+        with open(file, encoding="utf-8") as text:
+            kind = json.load(text)
+        vocabulary, first = kind["model"]["vocab"], kind["pre_tokenizer"] or {}
+        merges = [m if isinstance(m, str) else " ".join(m) for m in kind["model"]["merges"]]
+        if (kind["normalizer"] or first.get("type") != "ByteLevel" or not first["use_regex"] or first["add_prefix_space"]
+                or any(vocabulary[m.replace(" ", "")] != 256 + i for i, m in enumerate(merges))):
+            return None
+        ranks = {self.first_bytes[i]: i for i in range(256 + len(merges))}
+        return tiktoken.Encoding("first", pat_str=_PRE_TOKEN, mergeable_ranks=ranks, special_tokens={})
+
+    def _learn(self, texts: list[str]) -> None:
+        """Keep both packed ids of texts, and which of them do not give back the text's bytes."""
+        if self.fast:
+            first = map(self.fast.encode_ordinary, texts)
+        else:
+            first = (e.ids for e in self.first.encode_batch_fast(texts, add_special_tokens=False))
         # The second adds a space, but not to nothing. Before another blank it is a token of its own.
         second = self.second.encode([t.removeprefix(" ") for t in texts], num_threads=1)
-        found = []
-        for text, a, b in zip(texts, (e.ids for e in first), second):
-            b = [self.second.piece_to_id("▁")] if text == " " else b if text[0] == " " else b[1:]
-            same = (b"".join(map(self.first_bytes.__getitem__, a)) == text.encode()
-                    == b"".join(map(self.second_bytes.__getitem__, b)))
-            found.append((array("I", a).tobytes(), array("I", b).tobytes(), same))
-        return found
-
-    def _learn(self, words: list[str]) -> None:
-        """Keep the ids of words with the blanks before them."""
-        for word, found in zip(words, self._encode(words)):
-            self.known[word] = found
-            self.size += len(word) + len(found[0]) + len(found[1]) + 250
+        read = self.second_bytes.__getitem__
+        for text, a, b in zip(texts, first, second):
+            if text[0] != " ":
+                b = b[1:]
+            elif text == " ":
+                b = [self.second.piece_to_id("▁")]
+            self.in_first[text] = array("I", a).tobytes()
+            self.in_second[text] = array("I", b).tobytes()
+            if b"".join(map(read, b)) != text.encode():
+                self.altered.add(text)
+            self.size += len(text) + 8 * len(b) + 250
 
     def encode(self, texts: list[str | None]) -> tuple[list[bytes], list[bytes]]:
-        """Packed ids of both for every text; none where either does not give back the text's bytes."""
+        """Packed ids of both for every text; none where the second does not give back the text's bytes."""
         if self.size > CACHED_BYTES:
-            self.known.clear()
-            self.size = 0
+            self._forget()
         spaced = [" " + (t or "") for t in texts]
-        whole = [not self.by_word or self.joins.search(t) is not None for t in spaced]
-        words = [[] if w else _WORD.findall(t) for t, w in zip(spaced, whole)]
-        self._learn(list(set().union(*words).difference(self.known)))
-        first, second = [], []
-        for text, alone, own in zip(spaced, whole, words):
-            parts = self._encode([text]) if alone else [self.known[w] for w in own]
-            fits = len(text) > 1 and all(p[2] for p in parts)
-            first.append(b"".join([p[0] for p in parts]) if fits else b"")
-            second.append(b"".join([p[1] for p in parts]) if fits else b"")
-        return first, second
+        words = [_WORD.findall(t) if self.by_word and not self.joins.search(t) else [t] for t in spaced]
+        self._learn(list(set().union(*words).difference(self.in_first)))
+        fits = [len(t) > 1 and self.altered.isdisjoint(own) for t, own in zip(spaced, words)]
+        return tuple([b"".join(map(ids.__getitem__, own)) if fit else b"" for own, fit in zip(words, fits)]
+                     for ids in (self.in_first, self.in_second))
+
+    def _forget(self) -> None:
+        self.in_first: dict[str, bytes] = {}
+        self.in_second: dict[str, bytes] = {}
+        self.altered: set[str] = set()
+        self.size = 0
 
 
 @dataclass
@@ -143,27 +160,27 @@ def link(pair: TokenizerPair, a: np.ndarray, b: np.ndarray) -> Links:
     bytes between two neighbouring token ends of either list belong to one link.
     """
     end_a, end_b = np.cumsum(pair.first_sizes[a]), np.cumsum(pair.second_sizes[b])
-    ends = np.union1d(end_a, end_b)
-    at_a, at_b = np.searchsorted(end_a, ends), np.searchsorted(end_b, ends)
-    closes = (end_a[at_a] == ends) & (end_b[at_b] == ends) if len(ends) else np.zeros(0, bool)
+    ends = np.zeros(end_a[-1] + 1 if len(a) else 0, np.int8)
+    ends[end_a] = 1
+    ends[end_b] += 2
+    ends = ends[ends > 0]
+    of_a, of_b, closes = ends & 1, ends >> 1, ends == 3
+    at_a, at_b = np.cumsum(of_a, dtype=np.int64) - of_a, np.cumsum(of_b, dtype=np.int64) - of_b
     alone = closes & np.concatenate([[True], closes])[:-1]
-    return Links(a[at_a], b[at_b], at_a, at_b, closes, alone & (pair.same[a[at_a]] == b[at_b]))
-
-
-def _ids(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of a column of packed 32-bit numbers in one array, and the rows' offsets."""
-    data, offsets = text_bytes(column)
-    return np.frombuffer(data.tobytes(), "<u4").astype(np.int64), offsets // 4
+    a, b = a[at_a], b[at_b]
+    return Links(a, b, at_a, at_b, closes, alone & (pair.same[a] == b))
 
 
 def _blocks(batches):
     """(rows, a, offsets of a, b, offsets of b) for a few texts at a time."""
     for batch in batches:
-        a, a_offsets = _ids(batch.column("a"))
-        b, b_offsets = _ids(batch.column("b"))
-        for start, end in row_spans(a_offsets, 1 << 19):
-            of_a, of_b = a_offsets[start : end + 1], b_offsets[start : end + 1]
-            yield batch.slice(start, end - start), a[of_a[0] : of_a[-1]], of_a - of_a[0], b[of_b[0] : of_b[-1]], of_b - of_b[0]
+        packed = [text_bytes(batch.column(c)) for c in ("a", "b")]
+        for start, end in row_spans(packed[0][1], 1 << 19):
+            block = [batch.slice(start, end - start)]
+            for data, offsets in packed:
+                own = offsets[start : end + 1]
+                block += [np.frombuffer(data[own[0] : own[-1]].tobytes(), "<u4").astype(np.int64), (own - own[0]) // 4]
+            yield tuple(block)
 
 
 def encode_documents(documents: DataFrame, first: str, second: str) -> DataFrame:
@@ -233,31 +250,39 @@ def pair_counts(encoded: DataFrame, first: str, second: str) -> DataFrame:
 
 @dataclass
 class Frequent:
-    """Counts of frequent pairs by ascending key, and the highest count of each second id."""
+    """Counts of pairs of equal bytes by first id, those of other frequent pairs by ascending
+    key, and the highest count of each second id."""
 
+    direct: np.ndarray
     keys: np.ndarray
     counts: np.ndarray
     highest: np.ndarray
 
-    def score(self, pair: TokenizerPair, links: Links) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def score(self, links: Links) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Every link's count, whether it is its second id's highest, and whether it is known."""
-        key = links.a * len(pair.second_bytes) + links.b
-        place = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
-        known = self.keys[place] == key
-        count = np.where(known, self.counts[place], 0)
+        count, known = self.direct[links.a], links.direct.copy()
+        other = np.flatnonzero(~known)
+        key = links.a[other] * len(self.highest) + links.b[other]
+        place = np.searchsorted(self.keys, key)
+        known[other] = found = self.keys[place] == key
+        count[other] = np.where(found, self.counts[place], 0)
         return count, known & (count == self.highest[links.b]), known
 
 
-def _frequent(counts: DataFrame, width: int, limit: int) -> Frequent:
+def _frequent(counts: DataFrame, pair: TokenizerPair, limit: int) -> Frequent:
     """Read the tables that every task needs; their size is bounded by ``limit`` and the vocabularies."""
-    highest = np.zeros(width, np.int64)
+    width = len(pair.second_bytes)
+    highest, direct = np.zeros(width, np.int64), np.zeros(len(pair.first_bytes), np.int64)
     best = counts.groupBy("b").agg(F.max("n").alias("n")).toArrow()
     highest[best["b"].to_numpy()] = best["n"].to_numpy()
-    rest = counts.where("NOT direct").orderBy(F.desc("n"), "a", "b").limit(limit)
-    top = counts.where("direct").unionByName(rest).select("a", "b", "n").toArrow()
-    keys = top["a"].to_numpy().astype(np.int64) * width + top["b"].to_numpy()
+    same = counts.where("direct").select("a", "b", "n")
+    top = same.union(counts.where("NOT direct").orderBy(F.desc("n"), "a", "b").limit(limit).select("a", "b", "n")).toArrow()
+    a, b, n = (top[c].to_numpy() for c in ("a", "b", "n"))
+    equal = pair.same[a] == b
+    direct[a[equal]] = n[equal]
+    keys = a.astype(np.int64) * width + b
     order = np.argsort(keys)
-    return Frequent(np.append(keys[order], np.iinfo(np.int64).max), np.append(top["n"].to_numpy()[order], 0), highest)
+    return Frequent(direct, np.append(keys[order], np.iinfo(np.int64).max), np.append(n[order], 0), highest)
 
 
 def _in_groups(links: Links, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -299,14 +324,14 @@ def align(documents: DataFrame, first: str, second: str, frequent_pairs: int = F
     id_type = documents.schema["doc_id"].dataType.simpleString()
     encoded = stored(encode_documents(documents, first, second), "encoded")
     counts = stored(pair_counts(encoded, first, second), "pair_counts")
-    width = sentencepiece.SentencePieceProcessor(model_file=second).get_piece_size()
-    table = documents.sparkSession.sparkContext.broadcast(_frequent(counts, width, frequent_pairs))
+    table = documents.sparkSession.sparkContext.broadcast(
+        _frequent(counts, TokenizerPair.of(first, second), frequent_pairs))
 
     def rare(batches):
         pair = TokenizerPair.of(first, second)
         for rows, a, offsets, b, _ in _blocks(batches):
             links = link(pair, a, b)
-            missing = np.flatnonzero(~table.value.score(pair, links)[2])
+            missing = np.flatnonzero(~table.value.score(links)[2])
             row = rows.column("row").to_numpy()[np.searchsorted(offsets, links.at_a[missing], side="right") - 1]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(row, pa.int64()), pa.array(links.a[missing], pa.int32()), pa.array(links.b[missing], pa.int32())],
@@ -324,7 +349,7 @@ def align(documents: DataFrame, first: str, second: str, frequent_pairs: int = F
         pair, written = TokenizerPair.of(first, second), _Written()
         for rows, a, a_offsets, b, b_offsets in _blocks(batches):
             links = link(pair, a, b)
-            count, best, _ = table.value.score(pair, links)
+            count, best, _ = table.value.score(links)
             cuts = np.searchsorted(links.at_a, a_offsets)
 
             def per_row(values):
