@@ -61,11 +61,11 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def row_spans(offsets: np.ndarray, limit: int = 2 << 20) -> Iterator[tuple[int, int]]:
-    """Consecutive row ranges of at most ``limit`` bytes, of one row at least."""
+def row_spans(offsets: np.ndarray, limit: int = 2 << 20, rows: int = 1 << 20) -> Iterator[tuple[int, int]]:
+    """Consecutive row ranges of at most ``limit`` bytes and ``rows`` rows, of one row at least."""
     start, n = 0, len(offsets) - 1
     while start < n:
         end = int(np.searchsorted(offsets, offsets[start] + limit, side="right")) - 1
-        end = min(n, max(end, start + 1))
+        end = min(n, max(end, start + 1), start + rows)
         yield start, end
         start = end

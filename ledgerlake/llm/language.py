@@ -22,6 +22,8 @@ from ledgerlake.llm.common import LOWER, row_spans, text_bytes
 
 UNKNOWN = "und"
 BUCKETS = 4096
+# Texts counted at once, as each takes a row of all buckets.
+ROWS = 500
 # At most about this many labelled texts of each language are used for fitting.
 TEXTS_PER_LANGUAGE = 1500
 
@@ -115,7 +117,7 @@ def fit(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> La
     def features(batches):
         for batch in batches:
             data, offsets = text_bytes(batch.column("text"))
-            for a, b in row_spans(offsets):
+            for a, b in row_spans(offsets, rows=ROWS):
                 shares = trigram_shares(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
                 cells = [np.flatnonzero(x).astype(np.uint16) for x in shares]
                 yield pa.RecordBatch.from_arrays(
@@ -167,7 +169,7 @@ def identify(documents: DataFrame, model: LanguageModel | None) -> DataFrame:
             column = batch.column("text")
             data, offsets = text_bytes(column)
             found, scores, close = [], [], []
-            for a, b in row_spans(offsets):
+            for a, b in row_spans(offsets, rows=ROWS):
                 part, ends = data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]
                 letters = [bool(_ANY_LETTER.search(t or "")) for t in column.slice(a, b - a).to_pylist()]
                 if model is None:

@@ -22,10 +22,11 @@ from tokenizers import Tokenizer
 
 # Tokens packed together; a task holds about one such block.
 BLOCK_TOKENS = 1 << 22
-CACHED_WORDS = 1_200_000
+CACHED_WORDS = 500_000
 
 _ODD_BLANKS = regex.compile("[\x1c-\x1f]")
-_LETTERS = regex.compile(r"\p{L}+")
+# Letters whose small forms are single letters: after others a mark may join the word's last token.
+_LETTERS = regex.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 # Small letters that need no normalisation, and characters beyond Latin-1, whose small
 # letters libraries do not agree on.
 _SMALL = regex.compile("[a-zß-öø-ÿ]+")

@@ -9,6 +9,7 @@ header first and skips the payload of records that the filters exclude.
 from __future__ import annotations
 
 import io
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -16,6 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, EqualTo, In, InputPartition, IsNotNull
 
+from ledgerlake.llm.common import stored
+
 BREAK = "\r\n"
 _HEX32, _BASE32 = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
@@ -38,13 +41,15 @@ def archive_records(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
     pages = pages.select("page_id", "url", payload.alias("payload"), sha1_base32(payload.cast("binary")).alias("digest"),
                          F.octet_length(payload).alias("bytes"))
     first = pages.groupBy("digest").agg(F.min("page_id").alias("first"), F.count("page_id").alias("n"))
-    records = pages.join(first.where("n > 1").drop("n"), "digest", "left")
+    # Stored, so that Spark knows its size and leaves the pages where they are while it is small.
+    repeated = stored(first.where("n > 1").drop("n"), "repeated_payloads")
+    records = pages.join(repeated, "digest", "left")
     again = (F.col("bytes") >= least_bytes) & (F.col("page_id") > F.col("first"))
     return records.withColumn("refers_to", F.when(again, F.col("first"))).drop("first")
 
 
 def write_archives(records: DataFrame, path: str) -> None:
-    """Write the result of ``archive_records`` as uncompressed WARC 1.1 files."""
+    """Write the result of ``archive_records`` as WARC 1.1 files, each compressed with gzip."""
     revisit = F.col("refers_to").isNotNull()
     http = f"HTTP/1.1 200 OK{BREAK}Content-Type: text/html; charset=utf-8{BREAK}{BREAK}"
     block = F.concat(F.lit(http), F.when(revisit, "").otherwise(F.col("payload")))
@@ -64,7 +69,7 @@ def write_archives(records: DataFrame, path: str) -> None:
     lines = [F.concat(F.lit(f"{name}: "), value) for name, value in fields.items()]
     head = F.concat_ws(BREAK, F.lit("WARC/1.1"), *lines)
     record = F.concat(head, F.lit(BREAK * 2), block)
-    records.select(record.alias("value")).write.option("lineSep", BREAK * 2).text(path)
+    records.select(record.alias("value")).write.option("lineSep", BREAK * 2).option("compression", "gzip").text(path)
 
 
 FIELDS = {"record_type": "WARC-Type", "record_id": "WARC-Record-ID", "target_uri": "WARC-Target-URI",
@@ -85,6 +90,9 @@ class WarcReader(DataSourceReader):
     def _store(self):
         from pyarrow import fs
 
+        if match := re.match("s3[an]://", self.path):
+            # Spark's names for what Arrow calls s3.
+            return fs.FileSystem.from_uri("s3://" + self.path[match.end():])
         if "://" in self.path or self.path.startswith("file:"):
             return fs.FileSystem.from_uri(self.path.replace("file:/", "file:///", 1) if "://" not in self.path else self.path)
         return fs.LocalFileSystem(), self.path

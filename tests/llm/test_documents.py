@@ -184,3 +184,12 @@ def test_empty_tables(spark, documents):
     benchmark = spark.createDataFrame([], "item_id long, text string")
     assert decontamination.phrase_matches(none, benchmark).count() == 0
     assert decontamination.phrase_matches(documents, benchmark).where("size(hits) > 0").count() == 0
+
+
+def test_cached_words_have_the_library_ids():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    library, encode, rng = Tokenizer.from_file(path), packing.WordEncoder(path), random.Random(8)
+    parts = [*"aZéÉßÿİıŞσΣς.,'!-5日ñ", "ALİ.", "İ,", "é.", "̇", "Ǆ.", "ﬁ,", " ", " ", " ", "\n", " ", "<|endoftext|>", "don't", "\x1c"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(1, 25))) for _ in range(4000)]
+    for text, ids in zip(texts, encode(texts)):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, text
