@@ -135,8 +135,7 @@ def run_checks(spark: SparkSession, tables: dict[str, DataFrame], checks: list[C
     Each table is scanned once: its rows emit ``(check, value)`` records (the
     offending value, or the key for unique and foreign-key checks, or the
     parent key set), and a single aggregation counts records per check and
-    value. Foreign-key checks then anti-join the counted child values with
-    the parent's distinct keys; all checks reuse that one aggregation.
+    value. A foreign-key value fails if the same aggregation has no parent key for it.
     """
     indexed = list(enumerate(checks))
     emitted = []
@@ -148,30 +147,22 @@ def run_checks(spark: SparkSession, tables: dict[str, DataFrame], checks: list[C
                 .filter(F.col("r").isNotNull())
                 .select(F.col("r.i").alias("_idx"), F.col("r.v").alias("_v"))
             )
-    per_value = _union_all(emitted).groupBy("_idx", "_v").agg(F.count(F.lit(1)).alias("_n"))
+    # A parent's values meet those of the check's child column under the check's own number.
+    parent = F.col("_idx") < 0
+    check = F.when(parent, -1 - F.col("_idx")).otherwise(F.col("_idx")).alias("_idx")
+    per_value = _union_all(emitted).groupBy(check, "_v").agg(
+        F.count_if(~parent).alias("_n"), F.max(parent).alias("_has_parent"))
+
+    def of_kind(*kinds):
+        return F.col("_idx").isin(*[i for i, c in indexed if c.kind in kinds])
 
-    rel_idx = [i for i, c in indexed if c.kind in ("relationships", "relationships_where")]
-    unique_idx = [i for i, c in indexed if c.kind == "unique"]
-    distinct_idx = [i for i, c in indexed if c.kind == "accepted_values"]
-    row_idx = [i for i, c in indexed if c.kind in ("not_null", "expression")]
     failures = (
-        F.when(F.col("_idx").isin(*unique_idx), F.when(F.col("_n") > 1, 1).otherwise(0))
-        .when(F.col("_idx").isin(*distinct_idx), 1)
+        F.when(of_kind("unique"), (F.col("_n") > 1).cast("long"))
+        .when(of_kind("accepted_values"), 1)
+        .when(F.col("_has_parent"), 0)
         .otherwise(F.col("_n"))
     )
-    parts = [
-        per_value.filter(F.col("_idx").isin(*(unique_idx + distinct_idx + row_idx)))
-        .groupBy("_idx").agg(F.sum(failures).cast("long").alias("failures"))
-    ]
-    for i in rel_idx:
-        child = per_value.filter(F.col("_idx") == i)
-        parent = per_value.filter(F.col("_idx") == _parent_marker(i)).select("_v")
-        parts.append(
-            child.join(parent, "_v", "left_anti")
-            .agg(F.sum("_n").cast("long").alias("failures"))
-            .select(F.lit(i).alias("_idx"), "failures")
-        )
-    counts = _union_all(parts)
+    counts = per_value.groupBy("_idx").agg(F.sum(failures).cast("long").alias("failures"))
     meta_schema = T.StructType([
         T.StructField("_idx", T.IntegerType()), T.StructField("table_name", T.StringType()),
         T.StructField("column_name", T.StringType()), T.StructField("check_name", T.StringType()),

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import expressions as E
+from ledgerlake.operators.temporal import last_version_join, latest_per_key
 
 MONEY_SUM = "decimal(38,2)"
 
@@ -309,3 +310,34 @@ def customer_cohort_retention(transactions: DataFrame, dates: DataFrame) -> Data
     return grid.join(active, ["cohort_month", "month"], "left").select(
         "cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_since"), "cohort_size",
         count.alias("active_customers"), (count / F.col("cohort_size") * 100).alias("retention_pct"))
+
+
+def uncovered_withdrawals(deliveries: DataFrame, accounts: DataFrame, products: DataFrame) -> DataFrame:
+    """Completed withdrawals above the funds of the account as last reported before them.
+
+    ``deliveries`` are all versions of transactions, of which the last one counts, and
+    ``accounts`` all versions of accounts. A credit account has what its balance leaves of
+    its limit, any other what it holds above its minimum. If several account rows are
+    equally recent, the least funds known count.
+    """
+    latest = latest_per_key(
+        deliveries.select("transaction_id", "account_key", "created_at", "transaction_amount", "transaction_type",
+                          "transaction_status", "updated_at", "ingestion_timestamp"),
+        ["transaction_id"], [F.col("ingestion_timestamp").desc(), F.col("updated_at").desc()])
+    withdrawals = latest.where(
+        (F.col("transaction_status") == "Completed") & F.col("transaction_type").isin("Withdrawal", "Transfer Out", "Debit")
+    ).select("transaction_id", "account_key", "created_at", "transaction_amount")
+    credit = products.where("product_category = 'Credit'").select("product_key", F.lit(True).alias("credit")).distinct()
+    funds = F.when(F.col("credit"), F.col("credit_limit") - F.col("balance")).otherwise(
+        F.col("balance") - F.col("minimum_balance"))
+    # A product may have rows of several categories, so each account row keeps both readings.
+    other = products.where("product_category <> 'Credit' OR product_category IS NULL").select("product_key").distinct()
+    kinds = credit.unionByName(other.withColumn("credit", F.lit(False)))
+    reported = accounts.join(kinds, "product_key", "left").select(
+        "account_key", "updated_at", "ingestion_timestamp", funds.alias("available_funds"))
+    newest = reported.groupBy("account_key", "updated_at", "ingestion_timestamp").agg(
+        F.min("available_funds").alias("available_funds")).groupBy("account_key", "updated_at").agg(
+        F.max_by("available_funds", "ingestion_timestamp").alias("available_funds"))
+    known = last_version_join(withdrawals, newest, "account_key", "created_at", "updated_at", ["available_funds"])
+    return known.where("transaction_amount > available_funds").withColumn(
+        "shortfall", (F.col("transaction_amount") - F.col("available_funds")).cast("decimal(20,2)"))

@@ -202,3 +202,30 @@ def impossible_travel(transactions: DataFrame, locations: DataFrame, km_per_hour
         "transaction_id", "customer_key", "created_at", "location_key",
         F.col("previous.transaction_id").alias("previous_transaction_id"),
         F.col("previous.location_key").alias("previous_location_key"), "distance_km", "elapsed_seconds")
+
+
+def last_version_join(
+    events: DataFrame, versions: DataFrame, key: str, time: str, version_time: str, columns: list[str],
+    split_by: str = "month",
+) -> DataFrame:
+    """Add to every event the ``columns`` of its key's last version at or before its time.
+
+    For long histories: events and versions are sorted into one timeline, along which the
+    last version is carried, so the work grows with their number and not with the versions
+    per key. As in ``with_previous``, timelines are split by time, and a small table with
+    one row per key and period says what each period starts with. Versions must differ in
+    (``key``, ``version_time``). Events without an earlier version get NULLs, those
+    without a key are left out.
+    """
+    version = F.struct(F.col(version_time).alias("_since"), *columns)
+    line = events.withColumns({"_time": F.col(time), "_version": F.lit(None), "_event": F.lit(True)}).unionByName(
+        versions.select(key, F.col(version_time).alias("_time"), version.alias("_version"), F.lit(False).alias("_event")),
+        allowMissingColumns=True)
+    line = line.where(F.col(key).isNotNull()).withColumn("_period", F.date_trunc(split_by, "_time"))
+    so_far = Window.partitionBy(key, "_period").orderBy("_time", "_event").rowsBetween(Window.unboundedPreceding, 0)
+    carried = line.withColumn("_within", F.last("_version", ignorenulls=True).over(so_far)).where("_event")
+    periods = line.groupBy(key, "_period").agg(F.max("_version").alias("_last"))
+    earlier = Window.partitionBy(key).orderBy("_period").rowsBetween(Window.unboundedPreceding, -1)
+    before = periods.select(key, "_period", F.last("_last", ignorenulls=True).over(earlier).alias("_before"))
+    found = carried.join(before, [key, "_period"], "left").withColumn("_found", F.coalesce("_within", "_before"))
+    return found.select(*events.columns, *[F.col(f"_found.{c}").alias(c) for c in columns])

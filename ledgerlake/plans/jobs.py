@@ -20,12 +20,14 @@ from ledgerlake.operators import facts as G
 from ledgerlake.operators import history as H
 from ledgerlake.operators import quality as Q
 from ledgerlake.operators import reports as R
+from ledgerlake.operators.activity import daily_customer_sketches
+from ledgerlake.operators.activity import rolling_active_customers as active_customers
 from ledgerlake.operators.backfill import repair_months
 from ledgerlake.operators.identity import customer_identity_groups as identity_groups
 from ledgerlake.operators.temporal import impossible_travel as travel_alerts
 from ledgerlake.operators.temporal import latest_per_key, rapid_events
 from ledgerlake.plans.warehouse import UTC, Warehouse
-from ledgerlake.sources.incremental import load_incremental, source_mark, upsert
+from ledgerlake.sources.incremental import Deliveries, load_incremental, upsert
 from ledgerlake.sources.months import MonthlyTable
 from ledgerlake.sources.raw import delivery_glob
 from ledgerlake.sources.store import VersionedTable, new_run_path, publish, source_home
@@ -361,18 +363,16 @@ def snapshot_into(spark: SparkSession, deliveries: DataFrame, path: str) -> Data
     A history of deliveries that are no longer there is started anew.
     """
     batch = F.col("ingestion_timestamp")
-    table = VersionedTable(spark, path)
-    history, pending = table.read(), deliveries
-    high = None if history is None else history.agg(F.max("_batch")).first()[0]
-    if high is not None and source_mark(deliveries.filter(batch <= F.lit(high))) == table.source_mark():
-        history, pending = history.drop("_batch"), deliveries.filter(batch > F.lit(high))
-        if pending.isEmpty():
-            return history
-    else:
-        history = None
-    last = pending.agg(F.max(batch)).first()[0]
-    updated = H.customer_snapshot(history, pending).withColumn("_batch", F.lit(last).cast("timestamp"))
-    return table.commit(updated, source_mark=source_mark(deliveries)).drop("_batch")
+    found = Deliveries(VersionedTable(spark, path), deliveries, "ingestion_timestamp", stored_batch="_batch")
+    history = None if found.stored is None else found.stored.drop("_batch")
+    if found.pending is None:
+        return history
+    if history is None or not found.pending.isEmpty():
+        last = found.pending.agg(F.max(batch)).first()[0]
+        updated = H.customer_snapshot(history, found.pending).withColumn("_batch", F.lit(last).cast("timestamp"))
+        history = found.commit(updated, found.pending).drop("_batch")
+    found.done()
+    return history
 
 
 def snapshot_hard_deletes(
@@ -680,3 +680,17 @@ def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame
     """Per month of first transactions: how many customers transact in each later month."""
     wh = _wh(spark, source_dir)
     return R.customer_cohort_retention(wh.bronze("transactions"), wh.bronze("dates"))
+
+
+def rolling_active_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct customers per day, 7 days and 30 days, from stored daily summaries."""
+    wh = _wh(spark, source_dir)
+    table = VersionedTable(spark, f"{wh.store_dir}/silver/daily_customer_sketches")
+    sketches = daily_customer_sketches(table, wh.raw("transactions"), wh.bronze("transactions"))
+    return active_customers(sketches, wh.bronze("dates"))
+
+
+def uncovered_withdrawals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Completed withdrawals that exceeded the account's funds at that time."""
+    wh = _wh(spark, source_dir)
+    return R.uncovered_withdrawals(wh.raw("transactions"), wh.raw("accounts"), wh.bronze("products"))

@@ -9,6 +9,7 @@ stored rows of its keys, so per key only its last pending batch survives.
 from __future__ import annotations
 
 import datetime as dt
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -135,6 +136,60 @@ def source_mark(deliveries: DataFrame) -> str:
         ":", F.count(F.lit(1)).cast("string"), F.sum(row.cast("decimal(20,0)")).cast("string"))).first()[0]
 
 
+def _add_marks(a: str | None, b: str) -> str:
+    """The mark of two sets of rows together."""
+    return b if a is None else ":".join(str(int(x) + int(y)) for x, y in zip(a.split(":"), b.split(":")))
+
+
+class Deliveries:
+    """What a stored table lacks of its source: ``stored`` and ``pending``.
+
+    While the source's files are those of the last load, nothing is pending, and no raw row
+    is read. Files that only joined them are read above the last loaded batch. If a known
+    file has changed, the rows loaded before are compared by their mark: they are the same
+    where deliveries were added to the file; otherwise the source was replaced, ``stored``
+    is None and everything is pending.
+    """
+
+    def __init__(self, table: VersionedTable, source: DataFrame, batch_col: str, stored_batch: str | None = None):
+        self.table, self.pending = table, source
+        self.record = VersionedTable(table.spark, f"{table.path}/files")
+        self.files = self._list(source)
+        self.stored = table.read()
+        if self.stored is None:
+            return
+        seen = self.record.read()
+        seen = set() if seen is None else {tuple(row) for row in seen.collect()}
+        if self.files and seen == self.files:
+            self.pending = None
+            return
+        high = self.stored.agg(F.max(stored_batch or batch_col)).first()[0]
+        batch = F.col(batch_col)
+        if high is not None and (
+                seen and seen < self.files or source_mark(source.filter(batch <= F.lit(high))) == table.source_mark()):
+            self.pending = source.filter(batch > F.lit(high))
+        else:
+            self.stored = None
+
+    def _list(self, source: DataFrame) -> set[tuple[str, int, int]]:
+        """Path, size and time of every file of the source."""
+        paths = [unquote(path) for path in source.inputFiles()]
+        if not paths:
+            return set()
+        files = self.table.spark.read.format("binaryFile").load(paths)
+        return {tuple(row) for row in files.select("path", "length", F.unix_micros("modificationTime")).collect()}
+
+    def done(self) -> None:
+        """Remember that all rows of the files have been loaded."""
+        files = self.table.spark.createDataFrame(sorted(self.files), "path string, length long, changed long")
+        self.record.commit(files.coalesce(1))
+
+    def commit(self, rows: DataFrame, loaded: DataFrame) -> DataFrame:
+        """Store the table's new rows, which hold the source rows ``loaded`` from now on."""
+        before = None if self.stored is None else self.table.source_mark()
+        return self.table.commit(rows, source_mark=_add_marks(before, source_mark(loaded)))
+
+
 def load_incremental(
     spark: SparkSession, source: DataFrame, table_path: str, key: str,
     batch_col: str = "ingestion_timestamp", version_col: str = "updated_at",
@@ -146,32 +201,25 @@ def load_incremental(
     run takes rows with ``batch_col`` strictly above the stored maximum (up to
     ``through`` when given) and merges them on ``key`` without deletes. After a
     stop, rerunning resumes from the last committed version; rerunning with
-    nothing new leaves the table unchanged. If the batches loaded before are no
-    longer those of the source, it was replaced, and everything is loaded anew.
+    nothing new reads no source rows and leaves the table unchanged. If the batches
+    loaded before are no longer those of the source, everything is loaded anew.
     """
-    table = VersionedTable(spark, table_path)
-    stored = table.read()
-    high = None if stored is None else stored.agg(F.max(batch_col)).first()[0]
-    if stored is not None:
-        loaded = source.filter(F.col(batch_col) <= F.lit(high)) if high is not None else source.limit(0)
-        if source_mark(loaded) != table.source_mark():
-            stored = high = None
+    deliveries = Deliveries(VersionedTable(spark, table_path), source, batch_col)
+    stored, pending = deliveries.stored, deliveries.pending
+    if pending is None:
+        return stored
     if through is not None:
-        source = source.filter(F.col(batch_col) <= F.lit(through))
-    if high is None:
-        first = source.agg(F.min(batch_col)).first()[0]
-        if first is None:
-            if stored is not None:
-                return stored
-            return table.commit(source.limit(0), source_mark=source_mark(source.limit(0)))
+        pending = pending.filter(F.col(batch_col) <= F.lit(through))
+    first = None if stored is not None else pending.agg(F.min(batch_col)).first()[0]
+    if stored is not None and not pending.isEmpty():
+        stored = deliveries.commit(merge_pending(stored, pending, key, batch_col, version_col), pending)
+    elif first is not None:
         # The first batch is stored whole; later pending batches merge onto it in
         # the same commit.
-        base = source.filter(F.col(batch_col) == F.lit(first))
-        pending = source.filter(F.col(batch_col) > F.lit(first))
-    else:
-        base = stored
-        pending = source.filter(F.col(batch_col) > F.lit(high))
-        if pending.isEmpty():
-            return stored
-    merged = merge_pending(base, pending, key, batch_col, version_col)
-    return table.commit(merged, source_mark=source_mark(source))
+        base, later = (pending.filter(c) for c in (F.col(batch_col) == F.lit(first), F.col(batch_col) > F.lit(first)))
+        stored = deliveries.commit(merge_pending(base, later, key, batch_col, version_col), pending)
+    elif stored is None:
+        stored = deliveries.commit(pending.limit(0), pending.limit(0))
+    if through is None:
+        deliveries.done()
+    return stored

@@ -49,3 +49,12 @@ def test_increment_filter_reaches_the_scan(spark, data_root, scratch):
     plan = _plan(newer_rows(src, target, "ingestion_timestamp"))
     assert "PushedFilters: [IsNotNull(ingestion_timestamp), GreaterThan(ingestion_timestamp" \
         in plan
+
+
+def test_checks_scan_each_raw_table_once(spark, data_root):
+    from ledgerlake.plans import jobs
+
+    report = jobs.source_quality_report(spark, str(data_root / "sf0.001"))
+    report.collect()
+    final = report._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    assert final.count("FileScan parquet") == 6

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake.plans import jobs
+from ledgerlake.sources import incremental
 from ledgerlake.sources.store import VersionedTable, source_home
 
 CUT = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)
@@ -49,6 +50,25 @@ def test_second_run_merges_only_new_deliveries(spark, data_root, extracts, job,
     assert stored.latest_version() == 2
 
 
+@pytest.mark.parametrize("job", [jobs.bronze_customers, jobs.customer_snapshot])
+def test_run_without_news_reads_no_deliveries(spark, extracts, monkeypatch, job):
+    folder = extracts()
+    first = _rows(job(spark, folder))
+    monkeypatch.setattr(incremental, "source_mark", lambda rows: pytest.fail("deliveries were read"))
+    assert _rows(job(spark, folder)) == first
+
+
+def test_new_file_is_loaded_without_the_known_ones(spark, extracts, tmp_path, monkeypatch):
+    folder = extracts(CUT)
+    jobs.bronze_customers(spark, folder)
+    marked, count = [], incremental.source_mark
+    monkeypatch.setattr(incremental, "source_mark", lambda rows: marked.append(rows.count()) or count(rows))
+    rows = spark.read.parquet(f"{folder}/src_customers.parquet").limit(3).withColumn("ingestion_timestamp", F.lit(CUT))
+    rows.coalesce(1).write.mode("append").parquet(f"{folder}/src_customers.parquet")
+    assert jobs.bronze_customers(spark, folder).where(F.col("ingestion_timestamp") == F.lit(CUT)).count() == 3
+    assert marked == [3]
+
+
 def test_replaced_source_is_loaded_anew(spark, extracts):
     folder = extracts()
     jobs.bronze_customers(spark, folder)
