@@ -34,8 +34,8 @@ def fact_transactions(
     """Each transaction with account, product, customer-segment, location and calendar
     attributes, plus derived amount, time, size and risk labels.
 
-    Products, locations and the calendar are small fixed lookups and are
-    broadcast behind a size check. Accounts and customers grow with the data
+    Products, locations and the calendar are small fixed lookups, which Spark
+    broadcasts by their size. Accounts and customers grow with the data
     and are joined by shuffle; the hot settlement account on the transaction
     side is split by adaptive skew-join handling. The customer segment is the
     one of the dimension version valid at ``created_at`` (and, by default,

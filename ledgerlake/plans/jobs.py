@@ -599,7 +599,7 @@ def daily_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def transaction_limits(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Bronze transactions whose amount or fee breaks the allowed limits (error level)."""
+    """Bronze transactions whose amount breaks the allowed limits (error level)."""
     wh = _wh(spark, source_dir)
     rows = Q.transaction_limits(wh.bronze("transactions"))
     return _graded(wh, "transaction_limits", rows)
