@@ -14,16 +14,19 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerlake.operators import dimensions as D
 from ledgerlake.operators import facts as G
 from ledgerlake.operators import history as H
 from ledgerlake.operators import quality as Q
 from ledgerlake.operators import reports as R
+from ledgerlake.operators import statements as S
 from ledgerlake.operators.activity import daily_customer_sketches
 from ledgerlake.operators.activity import rolling_active_customers as active_customers
 from ledgerlake.operators.backfill import repair_months
 from ledgerlake.operators.identity import customer_identity_groups as identity_groups
+from ledgerlake.operators.settlement import settlement_times as times_to_settle
 from ledgerlake.operators.temporal import impossible_travel as travel_alerts
 from ledgerlake.operators.temporal import latest_per_key, rapid_events
 from ledgerlake.plans.warehouse import UTC, Warehouse
@@ -694,3 +697,36 @@ def uncovered_withdrawals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Completed withdrawals that exceeded the account's funds at that time."""
     wh = _wh(spark, source_dir)
     return R.uncovered_withdrawals(wh.raw("transactions"), wh.raw("accounts"), wh.bronze("products"))
+
+
+def account_statements(spark: SparkSession, source_dir: str, issued: dt.datetime = MID_2025) -> DataFrame:
+    """Monthly statements per account, with the closing balances issued before later changes.
+
+    Statements of the months before ``issued`` are stored as they were at that time and
+    kept, unless the transactions delivered by then were replaced. Later deliveries restate
+    the stored statements from the earliest month that they change.
+    """
+    wh = _wh(spark, source_dir)
+    table = MonthlyTable(
+        spark, f"{wh.store_dir}/gold/account_statements", T.StructType.fromDDL(S.STATEMENT_SCHEMA), "month")
+    past = wh.raw("transactions").where(F.col("ingestion_timestamp") < F.lit(issued))
+    found = Deliveries(
+        VersionedTable(spark, f"{wh.store_dir}/gold/issued_statements"), past, "ingestion_timestamp", stored_batch="through")
+    first_issue = found.stored
+    if first_issue is None:
+        then = _wh(spark, source_dir, ingested_before=issued)
+        rows = S.statements(_movements(then)).where(F.col("month") < F.lit(issued.date()))
+        through = past.agg(F.max("ingestion_timestamp")).first()[0]
+        first_issue = found.commit(rows.withColumn("through", F.lit(through).cast("timestamp")), past)
+        table.replace(first_issue)
+    found.done()
+    return S.with_issued_balances(S.update_statements(table, _movements(wh)), first_issue)
+
+
+def _movements(wh: Warehouse) -> DataFrame:
+    return S.monthly_movements(wh.dim_account(), wh.bronze("dates"), wh.bronze("transactions"), wh.clock.as_of)
+
+
+def settlement_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per type: how pending transactions ended, how long that took and how old the others are."""
+    return times_to_settle(_wh(spark, source_dir).raw("transactions"))
