@@ -13,6 +13,7 @@ import html
 import random
 import re
 import zlib
+from collections import Counter, defaultdict
 from functools import lru_cache
 
 import numpy as np
@@ -29,7 +30,7 @@ HIDDEN = 16
 _RAW = "script|style|noscript|template|title|textarea|svg|iframe|object|select"
 _PIECE = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({_RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>|[^<]+|<", re.I | re.S)
+    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+(?:[\"'][^>]*)?)>|<[!?/][^>]*>|[^<]+|<", re.I | re.S)
 _LABEL = re.compile(r"\b(?:class|id|role|aria-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _WORD = re.compile(r"[a-z]+")
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -52,21 +53,40 @@ def _cells(name: str, attributes: str) -> tuple[int, ...]:
 def blocks(page: str) -> list[tuple[str, tuple[int, ...], float]]:
     """(text, path cells, share of linked characters) of each text block in page order.
 
-    Inline tags do not end a block. White space inside a block becomes one space.
+    Inline tags do not end a block. White space inside a block becomes one space. A quote
+    left open ends with its tag, and a tag left open at the end of the page is text. The
+    time taken grows with the page's length, however it is malformed.
     """
-    found, stack, path = [], [], ()
+    found, stack = [], []
+    # How often each cell lies on the path, and where the open elements of a name stand on it.
+    cells_open, places = Counter(), defaultdict(list)
     text, linked, in_link = [], 0, 0
+    last_end = page.rfind(">")
 
     def close():
         nonlocal linked
         if text:
             clean = " ".join(html.unescape("".join(text)).split())
             if clean:
-                found.append((clean, path, min(linked / len(clean), 1.0)))
+                found.append((clean, tuple(cells_open), min(linked / len(clean), 1.0)))
             text.clear()
         linked = 0
 
+    def leave():
+        name, cells = stack.pop()
+        places[name].pop()
+        for cell in cells:
+            cells_open[cell] -= 1
+            if not cells_open[cell]:
+                del cells_open[cell]
+
     for piece in _PIECE.finditer(page):
+        if piece.start() > last_end:
+            # No tag ends from here on, so only a comment can hide the rest.
+            part = page[piece.start() :].partition("<!--")[0]
+            text.append(part)
+            linked += len(part) if in_link else 0
+            break
         name = piece[3]
         if not name:
             part = piece[0]
@@ -85,14 +105,15 @@ def blocks(page: str) -> list[tuple[str, tuple[int, ...], float]]:
         if name in _VOID:
             continue
         if piece[2]:
-            names = [n for n, _ in stack]
-            if name in names:
-                del stack[len(names) - 1 - names[::-1].index(name):]
+            if places[name]:
+                for _ in range(len(stack) - places[name][-1]):
+                    leave()
         else:
             if name in ("p", "li", "td", "tr", "dd", "dt", "option") and stack and stack[-1][0] == name:
-                stack.pop()
+                leave()
+            places[name].append(len(stack))
             stack.append((name, _cells(name, piece[4])))
-        path = tuple(c for _, cells in stack for c in cells)
+            cells_open.update(stack[-1][1])
     close()
     return found
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import os
+from collections import Counter
 
 import pyarrow as pa
 import regex
@@ -23,10 +24,11 @@ PRE_TOKEN = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 
-# Texts that the broadcast table is drawn from, and its largest number of entries. Both
-# bound its size and touch the speed only: what it lacks is encoded where it occurs.
-SAMPLED_TEXTS = 3000
+# Entries of the broadcast table, and of the tables that tasks count pre-tokens in: as many
+# as they keep, and as many as they fill before they drop rare ones. All three bound memory
+# and touch the speed only: what the broadcast table lacks is encoded where it occurs.
 FREQUENT = 60_000
+TALLIED, COUNTED = 30_000, 400_000
 CACHED = 600_000
 
 
@@ -75,22 +77,29 @@ _COUNTERS: dict[str, TokenCounter] = {}
 
 
 def _frequent_lengths(documents: DataFrame, tokenizer_file: str) -> dict[str, int]:
-    """Lengths of the most frequent pre-tokens in a bounded sample of the texts."""
+    """Lengths of the most frequent pre-tokens of all texts.
+
+    Every task counts in a bounded table and hands on its most frequent entries only, so
+    the exchange stays small next to the texts.
+    """
+    counter = TokenCounter(tokenizer_file)
+    if not counter.splits:
+        return {}
 
     def tally(batches):
-        seen, counter = {}, TokenCounter(tokenizer_file)
+        seen = Counter()
         for batch in batches:
-            for text in batch.column("text").to_pylist() if counter.splits else []:
-                for piece in PRE_TOKEN.findall(text or ""):
-                    seen[piece] = seen.get(piece, 0) + 1
-        top = sorted(seen, key=seen.get, reverse=True)[:FREQUENT]
+            for text in batch.column("text"):
+                seen.update(PRE_TOKEN.findall(text.as_py() or ""))
+                if len(seen) > COUNTED:
+                    seen = Counter(dict(seen.most_common(TALLIED)))
+        top = seen.most_common(TALLIED)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(top, pa.string()), pa.array([counter[p] for p in top], pa.int32())], ["piece", "n"])
+            [pa.array([p for p, _ in top], pa.string()), pa.array([n for _, n in top], pa.int64())], ["piece", "n"])
 
-    rows = max(documents.count(), 1)
-    sample = documents.select("text").sample(min(1.0, 1.2 * SAMPLED_TEXTS / rows), 3).limit(SAMPLED_TEXTS)
-    found = sample.mapInArrow(tally, "piece string, n int").toArrow()
-    return dict(zip(found["piece"].to_pylist(), found["n"].to_pylist()))
+    tallies = documents.select("text").mapInArrow(tally, "piece string, n long")
+    top = tallies.groupBy("piece").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "piece").limit(FREQUENT)
+    return {piece: counter[piece] for piece in top.select("piece").toArrow()["piece"].to_pylist()}
 
 
 def count_tokens(documents: DataFrame, tokenizer_file: str) -> DataFrame:

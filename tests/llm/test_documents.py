@@ -153,6 +153,13 @@ def test_token_counts_equal_library(documents, rows):
         assert counter.count(text) == len(library.encode(text, add_special_tokens=False))
 
 
+def test_frequent_pieces_come_from_all_texts(spark, monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    monkeypatch.setattr(token_counts, "FREQUENT", 2)
+    texts = spark.createDataFrame([(i, f"the{i} the and the and or") for i in range(4000)], "doc_id long, text string")
+    assert token_counts._frequent_lengths(texts, path) == {" the": 1, " and": 1}
+
+
 def test_language_is_learned_and_letterless_texts_have_none(spark):
     # Invented sentences; two words of each language are enough to tell them apart.
     rng, words = random.Random(2), {"en": "the of and with that", "de": "der und nicht eine für", "fr": "les dans pour une été"}

@@ -6,6 +6,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import random
+import time
 
 from ledgerlake.llm import chat, fingerprints, page_text, web_archives
 
@@ -66,6 +67,18 @@ def test_page_blocks_are_labelled(spark):
         1: ("A & b Some boldness.", 20), 2: ("", 0), 3: ("", 0)}
 
 
+def test_malformed_pages_take_linear_time():
+    # Markup that is broken on purpose, a megabyte or more of each kind.
+    pages = {"<div>" * 200_000 + "end": ["end"], "<div>" * 100_000 + "</p>" * 100_000 + "end": ["end"],
+             "<p>text" + "<!-- " + "<a " * 300_000: ["text"], "<a b" * 250_000 + "'>end": ["end"],
+             "<p title='it's'>one</p><p>two": ["one", "two"]}
+    began = time.process_time()
+    for page, wanted in pages.items():
+        assert [text for text, _, _ in page_text.blocks(page)] == wanted
+    assert [text for text, _, _ in page_text.blocks("<a " * 300_000)] == [("<a " * 300_000).strip()]
+    assert time.process_time() - began < 60
+
+
 def test_fingerprints_tell_edits_from_others():
     rng = random.Random(6)
     text = lambda: " ".join("".join(rng.choices("abcdefghij", k=rng.randint(2, 9))) for _ in range(400))
