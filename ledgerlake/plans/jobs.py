@@ -11,6 +11,7 @@ time 2026-01-01 00:00 UTC) so reruns reproduce their results.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,10 +30,11 @@ from ledgerlake.operators.identity import customer_identity_groups as identity_g
 from ledgerlake.operators.settlement import settlement_times as times_to_settle
 from ledgerlake.operators.temporal import impossible_travel as travel_alerts
 from ledgerlake.operators.temporal import latest_per_key, rapid_events
-from ledgerlake.plans.warehouse import UTC, Warehouse
+from ledgerlake.plans.warehouse import UTC, DailyWarehouse, Warehouse
 from ledgerlake.sources.incremental import Deliveries, load_incremental, upsert
 from ledgerlake.sources.months import MonthlyTable
 from ledgerlake.sources.raw import delivery_glob
+from ledgerlake.sources.schemas import SOURCES
 from ledgerlake.sources.store import VersionedTable, new_run_path, publish, source_home
 
 # Mid-year cut used to rebuild the tables as the run before it stored them.
@@ -569,33 +571,35 @@ def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh.stored("checks/quality_report", Q.quality_report(spark, _checked_tables(wh)))
 
 
-def daily_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The daily run: load the six bronze tables incrementally, build and store the
-    silver and gold tables in order, then run every declared check.
+def daily_refresh(spark: SparkSession, source_dir: str, full_refresh: bool = False) -> DataFrame:
+    """The daily run: check how fresh the sources are, load the six bronze tables
+    incrementally, store silver and gold in order, then run every declared check.
 
-    Returns one row per stored table: layer, table_name, row_count and the number
-    of its checks that warn or fail (``checks_not_passed``).
+    The customer dimension and the transaction fact are extended by what is new since the
+    last run, unless ``full_refresh`` asks to build them anew. Returns one row per stored
+    table: layer, table_name, row_count, the number of its checks that warn or fail
+    (``checks_not_passed``) and, for bronze tables, the ``freshness`` of their source.
     """
-    wh = _wh(spark, source_dir, store_layers=True)
+    wh = DailyWarehouse(spark, source_dir, full_refresh=full_refresh)
+    freshness = wh.stored("checks/source_freshness", Q.source_freshness(wh.raw_tables(), FRESHNESS_NOW))
+    stored = {("bronze", name): wh.load_bronze(name) for name in SOURCES}
     tables = _checked_tables(wh)
     tables["fact_customer_metrics"] = wh.fact_customer_metrics()
     report = wh.stored("checks/quality_report", Q.quality_report(spark, tables))
-    counts = []
-    for name, df in tables.items():
-        layer = ("raw" if name in wh.raw_tables() else
-                 "silver" if name.startswith("int_") else "gold")
-        if layer == "raw":
-            df, name, layer = wh.bronze(name), name, "bronze"
-        counts.append(df.agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "row_count"))
-    summary = counts[0]
-    for c in counts[1:]:
-        summary = summary.unionByName(c)
+    stored |= {("silver" if name.startswith("int_") else "gold", name): rows
+               for name, rows in tables.items() if name not in SOURCES}
+    counts = [
+        rows.agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "row_count")
+        for (layer, name), rows in stored.items()]
     not_passed = report.groupBy("table_name").agg(
         F.count_if(F.col("status") != "pass").alias("checks_not_passed"))
-    return summary.join(not_passed, "table_name", "left").select(
+    sources = freshness.select(
+        F.regexp_replace("table_name", "^src_", "").alias("table_name"), F.col("status").alias("freshness"))
+    summary = reduce(DataFrame.unionByName, counts)
+    return summary.join(not_passed, "table_name", "left").join(sources, "table_name", "left").select(
         "layer", "table_name", "row_count",
-        F.coalesce("checks_not_passed", F.lit(0)).alias("checks_not_passed"))
+        F.coalesce("checks_not_passed", F.lit(0)).alias("checks_not_passed"), "freshness")
 
 
 # Checks configured by name only, built by their purpose ------------------------

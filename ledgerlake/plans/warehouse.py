@@ -4,9 +4,10 @@ memoised for one run.
 A ``Warehouse`` is one run over one raw location. Its tables have a fixed place for
 each location, so a run goes on from what earlier ones stored: the growing bronze
 tables are loaded incrementally, and a published table replaces the one before.
-With ``store_layers`` (the daily run) silver and gold tables are published too;
-without it (a single job) the layers between are plain DataFrames that compute
-the same rows, and only the job's own result is stored.
+With ``store_layers`` silver and gold tables are published too; without it (a single
+job) the layers between are plain DataFrames that compute the same rows, and only the
+job's own result is stored. ``DailyWarehouse`` also extends two gold tables instead of
+building them anew.
 """
 
 from __future__ import annotations
@@ -20,10 +21,12 @@ from pyspark.sql import functions as F
 from ledgerlake.operators import dimensions as D
 from ledgerlake.operators import facts as G
 from ledgerlake.operators import metrics as M
-from ledgerlake.sources.incremental import bronze_state, load_incremental
+from ledgerlake.operators.backfill import extend_months
+from ledgerlake.sources.incremental import bronze_state, load_incremental, newer_rows, upsert
+from ledgerlake.sources.months import MonthlyTable
 from ledgerlake.sources.raw import read_source
 from ledgerlake.sources.schemas import SOURCES
-from ledgerlake.sources.store import new_run_path, publish, source_home
+from ledgerlake.sources.store import VersionedTable, new_run_path, publish, source_home, staged
 
 UTC = dt.timezone.utc
 
@@ -156,11 +159,17 @@ class Warehouse:
             "gold/dim_account",
             D.dim_account(self.bronze("accounts"), self.bronze("products"), self.clock.now)))
 
+    def current_customers(self) -> DataFrame:
+        """One row per customer as of now, which transactions are joined with."""
+        return self.dim_customer()
+
+    def build_dim_customer(self) -> DataFrame:
+        return D.dim_customer(
+            self.bronze("customers"), self.customer_product_metrics(), self.clock.now)
+
     def dim_customer(self) -> DataFrame:
         return self._once("gold.dim_customer", lambda: self.layer(
-            "gold/dim_customer",
-            D.dim_customer(self.bronze("customers"), self.customer_product_metrics(),
-                           self.clock.now)))
+            "gold/dim_customer", self.build_dim_customer()))
 
     def dim_customer_history(self) -> DataFrame:
         return self._once("gold.dim_customer_history", lambda: self.layer(
@@ -182,7 +191,7 @@ class Warehouse:
 
     def build_fact(self, transactions: DataFrame) -> DataFrame:
         return G.fact_transactions(
-            transactions, self.dim_account(), self.dim_product(), self.dim_customer(),
+            transactions, self.dim_account(), self.dim_product(), self.current_customers(),
             self.dim_location(), self.dim_date(), self.clock.now,
         )
 
@@ -203,3 +212,44 @@ class Warehouse:
             G.fact_customer_metrics(
                 self.customer_metrics(), self.customer_product_metrics(),
                 self.bronze("customers"), self.transaction_metrics(), self.clock.now)))
+
+
+@dataclass
+class DailyWarehouse(Warehouse):
+    """The daily run: every layer is stored, and the customer dimension and the
+    transaction fact keep their rows and gain those that are new.
+
+    Both lie apart from the tables of single jobs. Their old rows keep the attributes
+    they were stored with; ``full_refresh`` builds them anew.
+    """
+
+    store_layers: bool = True
+    full_refresh: bool = False
+
+    def current_customers(self) -> DataFrame:
+        """One row per customer as of now, which new transactions are joined with."""
+        return self._once("gold.current_customers", self.build_dim_customer)
+
+    def dim_customer(self) -> DataFrame:
+        return self._once("daily.dim_customer", self._extended_dim_customer)
+
+    def _extended_dim_customer(self) -> DataFrame:
+        table = VersionedTable(self.spark, f"{self.store_dir}/daily/dim_customer")
+        stored = None if self.full_refresh else table.read()
+        if stored is None:
+            return table.commit(self.current_customers())
+        increment = newer_rows(self.current_customers(), stored, "valid_from")
+        if increment.isEmpty():
+            return stored
+        return table.commit(upsert(stored, staged(increment, "new_customers"), ["customer_key", "valid_from"]))
+
+    def fact_transactions(self) -> DataFrame:
+        return self._once("daily.fact_transactions", self._extended_fact)
+
+    def _extended_fact(self) -> DataFrame:
+        transactions = self.bronze("transactions")
+        schema = self.build_fact(transactions).schema
+        fact = MonthlyTable(self.spark, f"{self.store_dir}/daily/fact_transactions", schema)
+        if self.full_refresh:
+            return fact.replace(self.build_fact(transactions))
+        return extend_months(fact, transactions, self.build_fact)
