@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions import expressions as E
 from ledgerlake.operators.temporal import deduplicate_records, latest_per_key, validity_intervals
 from ledgerlake.sources.incremental import upsert
+from ledgerlake.sources.store import staged
 
 ACCOUNT_ATTRS = [
     "account_key", "account_id", "customer_key", "product_key", "account_type", "account_status",
@@ -112,7 +113,7 @@ def dim_customer_incremental(target: DataFrame | None, rebuilt: DataFrame) -> Da
     increment = rebuilt.filter(F.col("valid_from") > F.lit(floor))
     if target is None:
         return increment
-    return upsert(target, increment, ["customer_key", "valid_from"])
+    return upsert(target, staged(increment, "new_customers"), ["customer_key", "valid_from"])
 
 
 def dim_date(dates: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions import expressions as E
 from ledgerlake.operators.temporal import account_day_spine, point_in_time_join
 from ledgerlake.sources.incremental import upsert
+from ledgerlake.sources.store import staged
 
 MONEY_SUM = "decimal(38,2)"
 
@@ -104,6 +105,7 @@ def fact_transactions_incremental(
     increment = build_fact(increment_source)
     if target is None:
         return increment
+    increment = staged(increment, "new_facts")
     return upsert(target, increment, ["transaction_id", "date_key"])
 
 
@@ -279,17 +281,11 @@ def latest_account_terms(dim_account: DataFrame) -> DataFrame:
 
 def fact_customer_metrics(
     customer_metrics: DataFrame, product_metrics: DataFrame, customers: DataFrame,
-    transaction_metrics: DataFrame, now: dt.datetime,
+    transaction_summary: DataFrame, now: dt.datetime,
 ) -> DataFrame:
     """Monthly customer scorecard: activity, growth, breadth, segment, fees, volume tier
     and growth status."""
-    summary = transaction_metrics.groupBy(
-        "customer_key", F.col("transaction_month").alias("metric_date")
-    ).agg(
-        F.sum("total_fees").cast(MONEY_SUM).alias("monthly_fees"),
-        F.count_distinct("transaction_type").alias("unique_transaction_types"),
-        F.count_distinct("account_key").alias("active_accounts_with_transactions"),
-    )
+    summary = transaction_summary.withColumnRenamed("transaction_month", "metric_date")
     cm = customer_metrics.select(
         "customer_key", F.col("month").alias("metric_date"), "monthly_transactions",
         "monthly_volume", "avg_daily_volume", "month_over_month_growth",

@@ -170,7 +170,8 @@ def customer_product_metrics(
 
 
 def _transaction_groups(transactions: DataFrame, dates: DataFrame) -> DataFrame:
-    tx = transactions.select(
+    """Monthly totals per customer, account and type; transactions without a customer are left out."""
+    tx = transactions.filter(F.col("customer_key").isNotNull()).select(
         "customer_key", "account_key", "transaction_type", "date_key", "transaction_amount",
         "fee_amount",
     )
@@ -232,3 +233,18 @@ def transaction_metrics(
         "volume_category", E.volume_category("total_amount", "avg_monthly_amount")
     )
     return out.select(*_TM_COLUMNS)
+
+
+def transaction_summary(transactions: DataFrame, dates: DataFrame) -> DataFrame:
+    """Per customer and month: fees, distinct transaction types and distinct accounts.
+
+    Fees are those of the ``transaction_metrics`` rows, where each of n accounts with the
+    same type in a month appears n times. They are multiplied here, without the pairs.
+    """
+    groups = _transaction_groups(transactions, dates).filter(
+        F.col("transaction_type").isNotNull() & F.col("transaction_month").isNotNull())
+    same = Window.partitionBy("customer_key", "transaction_month", "transaction_type")
+    return groups.withColumn("_n", F.count(F.lit(1)).over(same)).groupBy("customer_key", "transaction_month").agg(
+        F.sum((F.col("total_fees") * F.col("_n")).cast(MONEY_SUM)).cast(MONEY_SUM).alias("monthly_fees"),
+        F.count_distinct("transaction_type").alias("unique_transaction_types"),
+        F.count_distinct("account_key").alias("active_accounts_with_transactions"))

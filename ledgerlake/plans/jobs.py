@@ -35,7 +35,7 @@ from ledgerlake.sources.incremental import Deliveries, load_incremental, upsert
 from ledgerlake.sources.months import MonthlyTable
 from ledgerlake.sources.raw import delivery_glob
 from ledgerlake.sources.schemas import SOURCES
-from ledgerlake.sources.store import VersionedTable, new_run_path, publish, source_home
+from ledgerlake.sources.store import VersionedTable, new_run_path, publish, source_home, staged
 
 # Mid-year cut used to rebuild the tables as the run before it stored them.
 MID_2025 = dt.datetime(2025, 7, 1, tzinfo=UTC)
@@ -101,7 +101,7 @@ def upsert_transactions_since(
     raw = _wh(spark, source_dir).raw("transactions")
     target = _latest_per_transaction_day(raw.filter(F.col("ingestion_timestamp") < cut))
     batch = _latest_per_transaction_day(raw.filter(F.col("ingestion_timestamp") >= cut))
-    merged = upsert(target, batch, ["transaction_id", "date_key"])
+    merged = upsert(target, staged(batch, "delivered"), ["transaction_id", "date_key"])
     return publish(spark, merged, new_run_path(spark, "upsert"))
 
 

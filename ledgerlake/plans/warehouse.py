@@ -211,7 +211,9 @@ class Warehouse:
             "gold/fact_customer_metrics",
             G.fact_customer_metrics(
                 self.customer_metrics(), self.customer_product_metrics(),
-                self.bronze("customers"), self.transaction_metrics(), self.clock.now)))
+                self.bronze("customers"),
+                M.transaction_summary(self.bronze("transactions"), self.bronze("dates")),
+                self.clock.now)))
 
 
 @dataclass
