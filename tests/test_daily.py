@@ -57,3 +57,16 @@ def test_second_day_extends_dimension_and_fact(spark, deliver):
     anew = DailyWarehouse(spark, folder, full_refresh=True)
     assert _rows(anew.fact_transactions()) == _rows(Warehouse(spark, folder).fact_transactions())
     assert _rows(anew.dim_customer()) == _rows(Warehouse(spark, folder).dim_customer())
+
+
+def test_daily_refresh_reports_every_table(spark, deliver):
+    folder = deliver()
+    report = {row.table_name: row for row in jobs.daily_refresh(spark, folder).collect()}
+    for name in SOURCES:
+        assert report[name].layer == "bronze" and report[name].freshness == "error"
+        assert report[name].row_count == Warehouse(spark, folder, store_layers=True).bronze(name).count()
+    gold = {name for name, row in report.items() if row.layer == "gold"}
+    assert gold == {"dim_account", "dim_customer", "dim_date", "dim_location", "dim_product",
+                    "fact_transactions", "fact_account_balances", "fact_customer_metrics"}
+    assert report["dim_customer"].row_count == Warehouse(spark, folder).dim_customer().count()
+    assert all(report[name].freshness is None for name in gold)
