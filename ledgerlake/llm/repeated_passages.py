@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlake.llm.common import MIX_A, MIX_B, mix, row_spans, stored, text_bytes
@@ -32,6 +33,8 @@ GRAM = 16
 SORTED_BYTES = 1 << 20
 # A key with more runs than this, which fill a portion at 84 bytes each, is crowded.
 CROWD = SORTED_BYTES // 84
+# The exchange has a group for about this many bytes of text, or more groups than that.
+GROUP_BYTES = 32 << 20
 # Strings of crowded keys are compared in portions of about this many before the exchange.
 STRINGS = 1 << 20
 # Keys are exchanged by their lower halves, whose last bit tells whether they are crowded.
@@ -139,16 +142,16 @@ def _read(table: pa.Table, name: str, kind) -> np.ndarray:
     return np.frombuffer(b"".join(map(expand.decompress, table.column(name).to_pylist())), kind)
 
 
-def _by_part(part: np.ndarray, parts: int):
+def _by_part(part: np.ndarray):
     """(part, its rows) for every part that has rows."""
     order = np.argsort(part, kind="stable")
-    ends = np.searchsorted(part[order], np.arange(parts + 1))
-    return [(p, order[ends[p] : ends[p + 1]]) for p in range(parts) if ends[p] < ends[p + 1]]
+    cuts = np.flatnonzero(np.diff(part[order])) + 1
+    return [(int(part[rows[0]]), rows) for rows in np.split(order, cuts) if len(rows)]
 
 
 def _for_documents(docs: np.ndarray, values: np.ndarray, parts: int) -> pa.Table:
     """Values of documents, packed into one row for each part of the documents."""
-    rows = [[p, *_blobs(docs[own], values[own])] for p, own in _by_part(mix(docs.astype(np.uint64)) % np.uint64(parts), parts)]
+    rows = [[p, *_blobs(docs[own], values[own])] for p, own in _by_part(mix(docs.astype(np.uint64)) % np.uint64(parts))]
     columns = list(zip(*rows)) or [[], [], []]
     return pa.table([pa.array(c, k) for c, k in zip(columns, (pa.int32(), pa.binary(), pa.binary()))], ["part", "docs", "data"])
 
@@ -181,7 +184,7 @@ def _shared_keys(documents: DataFrame, length: int, parts: int, crowd: int) -> D
                 keys.append(key)
                 owner.append(np.full(len(key), ids[i], np.int64))
             keys, owner = np.concatenate(keys), np.concatenate(owner)
-            for p, rows in _by_part((keys >> np.uint64(32)) % np.uint64(parts), parts):
+            for p, rows in _by_part((keys >> np.uint64(32)) % np.uint64(parts)):
                 docs, counts = np.unique(owner[rows], return_counts=True)
                 rows = rows[np.argsort(owner[rows], kind="stable")]
                 yield pa.RecordBatch.from_pylist([dict(zip(("part", "docs", "counts", "keys"), [int(p), *_blobs(
@@ -223,7 +226,7 @@ def _repeated_spans(documents: DataFrame, length: int, parts: int) -> DataFrame:
             owner, start, end = _joined(docs[hit], first[hit], length)
             yield packed(2 * groups + int(key[0] % np.uint64(groups)), nothing, owner, start, end - start, nothing)
         key, docs, first = key[~hit], docs[~hit], first[~hit]
-        for p, rows in _by_part(key % np.uint64(groups), groups):
+        for p, rows in _by_part(key % np.uint64(groups)):
             yield packed(groups + p, key[rows], docs[rows], first[rows], np.full(len(rows), length), nothing)
 
     def deal(batches):
@@ -251,7 +254,7 @@ def _repeated_spans(documents: DataFrame, length: int, parts: int) -> DataFrame:
                 found.append((key[some], np.full(some.sum(), ids[i]), first[some],
                               last[some] - first[some] + length, first[some] + offsets[i]))
             key, docs, first, sizes, at = map(np.concatenate, zip(*found))
-            for p, rows in _by_part(key % np.uint64(groups), groups):
+            for p, rows in _by_part(key % np.uint64(groups)):
                 yield packed(p, key[rows], docs[rows], first[rows], sizes[rows], _take(data, at[rows], sizes[rows]))
         if strings:
             yield from deal_strings(strings)
@@ -316,11 +319,13 @@ def remove_repeated(
     if length < GRAM + 8:
         raise ValueError(f"strings must have {GRAM + 8} bytes at least")
     spark = documents.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     added = ["kept", "n_bytes", "n_removed", "n_spans"]
     documents = documents.drop(*added)
     names = documents.columns
     texts = documents.select("doc_id", "text").where("doc_id is not null and text is not null")
+    # A group is held in memory, so their number grows with the texts.
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // GROUP_BYTES))
     shared = _shared_keys(texts, length, parts, crowd)
     spans = stored(_repeated_spans(texts.join(shared, "doc_id"), length, parts), "repeated")
 

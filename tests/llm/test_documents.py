@@ -73,8 +73,9 @@ def test_near_duplicates_equal_all_pairs(documents, rows, block):
     assert len(set(want.values())) < len(want)
 
 
-@pytest.mark.parametrize("crowd", [repeated_passages.CROWD, 3, 0])
-def test_repeated_passages_equal_search(documents, rows, crowd):
+@pytest.mark.parametrize("crowd, group_bytes", [(repeated_passages.CROWD, 32 << 20), (3, 32 << 20), (0, 500), (3, 500)])
+def test_repeated_passages_equal_search(documents, rows, crowd, group_bytes, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "GROUP_BYTES", group_bytes)
     seen, want = set(), {}
     for i, text in rows:
         data = (text or "").encode()
