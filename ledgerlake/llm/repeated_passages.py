@@ -20,6 +20,7 @@ see the whole corpus at once:
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
@@ -142,6 +143,18 @@ def _read(table: pa.Table, name: str, kind) -> np.ndarray:
     return np.frombuffer(b"".join(map(expand.decompress, table.column(name).to_pylist())), kind)
 
 
+@F.pandas_udf(T.BinaryType())
+def _packed(text: pd.Series) -> pd.Series:
+    """Compressed texts, as whole texts are most of what the joins exchange."""
+    squeeze = zstandard.ZstdCompressor()
+    return text.map(lambda t: None if t is None else squeeze.compress(t.encode()))
+
+
+def _unpacked(column: pa.Array) -> pa.Array:
+    expand = zstandard.ZstdDecompressor()
+    return pa.array([None if t is None else expand.decompress(t) for t in column.to_pylist()], pa.binary())
+
+
 def _by_part(part: np.ndarray):
     """(part, its rows) for every part that has rows."""
     order = np.argsort(part, kind="stable")
@@ -210,7 +223,10 @@ def _shared_keys(documents: DataFrame, length: int, parts: int, crowd: int) -> D
 
 
 def _repeated_spans(documents: DataFrame, length: int, parts: int) -> DataFrame:
-    """(doc_id, spans): byte ranges, as pairs of 64-bit numbers, that earlier documents have."""
+    """(doc_id, spans): byte ranges, as pairs of 64-bit numbers, that earlier documents have.
+
+    ``documents`` hold packed texts and the keys that they share.
+    """
     groups = 4 * parts  # small enough for sorting in memory
     nothing = np.zeros(0, np.uint8)
 
@@ -232,7 +248,7 @@ def _repeated_spans(documents: DataFrame, length: int, parts: int) -> DataFrame:
     def deal(batches):
         strings, n_strings = [], 0
         for batch in batches:
-            data, offsets = text_bytes(batch.column("text"))
+            data, offsets = text_bytes(_unpacked(batch.column("text")))
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
             found = []
             for i, shared in enumerate(batch.column("shared").to_pylist()):
@@ -322,18 +338,24 @@ def remove_repeated(
     added = ["kept", "n_bytes", "n_removed", "n_spans"]
     documents = documents.drop(*added)
     names = documents.columns
+    cuts = "spans"
+    while cuts in map(str.lower, names):
+        cuts += "_"
     texts = documents.select("doc_id", "text").where("doc_id is not null and text is not null")
     # A group is held in memory, so their number grows with the texts.
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // GROUP_BYTES))
     shared = _shared_keys(texts, length, parts, crowd)
-    spans = stored(_repeated_spans(texts.join(shared, "doc_id"), length, parts), "repeated")
+    spans = stored(_repeated_spans(
+        texts.withColumn("text", _packed("text")).join(shared, "doc_id"), length, parts), "repeated")
 
     def cut(batches):
         for batch in batches:
-            data, offsets = text_bytes(batch.column("text"))
+            texts = _unpacked(batch.column("text"))
+            data, offsets = text_bytes(texts)
+            given = [texts.cast(pa.string()) if name == "text" else batch.column(name) for name in names]
             kept, removed, count = [], [], []
-            for i, found in enumerate(batch.column("spans").to_pylist()):
+            for i, found in enumerate(batch.column(cuts).to_pylist()):
                 text = data[offsets[i] : offsets[i + 1]]
                 if found:
                     start, end = np.frombuffer(found, np.int64).reshape(-1, 2).T
@@ -348,10 +370,11 @@ def remove_repeated(
                 text = text.tobytes()
                 kept.append(text.decode("utf-8", "ignore").encode() if found and whole_characters else text)
             yield pa.RecordBatch.from_arrays(
-                [*batch.select(names).columns, pa.array(kept, pa.binary()),
+                [*given, pa.array(kept, pa.binary()),
                  pa.array(np.diff(offsets)), pa.array(removed, pa.int64()), pa.array(count, pa.int64())],
                 [*names, *added])
 
     kinds = (T.BinaryType(), T.LongType(), T.LongType(), T.LongType())
     schema = T.StructType(documents.schema.fields + list(map(T.StructField, added, kinds)))
-    return documents.join(spans, "doc_id", "left").mapInArrow(cut, schema)
+    return documents.withColumn("text", _packed("text")).join(
+        spans.withColumnRenamed("spans", cuts), "doc_id", "left").mapInArrow(cut, schema)

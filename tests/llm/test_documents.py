@@ -9,6 +9,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -89,8 +90,10 @@ def test_repeated_passages_equal_search(documents, rows, crowd, group_bytes, mon
     got = repeated_passages.remove_repeated(documents, crowd=crowd).collect()
     assert {r.doc_id: (bytes(r.kept), r.n_removed, r.n_spans) for r in got} == want
     assert sum(w[1] for w in want.values()) > 0
-    whole = repeated_passages.remove_repeated(documents, whole_characters=True, crowd=crowd).collect()
-    assert all(bytes(r.kept).decode() is not None for r in whole)
+    more = documents.withColumn("spans", F.lit("own"))
+    whole = repeated_passages.remove_repeated(more, whole_characters=True, crowd=crowd).collect()
+    assert all(bytes(r.kept).decode() is not None and r.spans == "own" for r in whole)
+    assert {r.doc_id: r.text for r in whole} == dict(rows)
 
 
 def test_passage_repeated_inside_a_document_goes_everywhere(spark):
