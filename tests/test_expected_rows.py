@@ -143,6 +143,29 @@ def test_daily_balances(spark, table, transactions, dates):
          9, 9, 9, 0, None, 0, "Increase", "Healthy")]
 
 
+def test_daily_balances_of_overlapping_account_rows(spark, table):
+    columns = "account_key account_type account_status balance minimum_balance credit_limit opened_date closed_date"
+    accounts = table(
+        "accounts", columns,
+        (1, "Savings", "Active", 10, 0, None, dt.date(2025, 1, 1), dt.date(2025, 1, 3)),
+        (1, "Savings", "Active", 40, 0, None, dt.date(2025, 1, 3), None))
+    dates = table("dates", "date_key full_date", *[(d, dt.date(2025, 1, d)) for d in range(1, 5)])
+    transactions = table(
+        "transactions", "transaction_id account_key date_key transaction_type transaction_amount fee_amount",
+        ("a", 1, 3, "Deposit", 7, 1), ("b", 1, 4, "Withdrawal", 2, None))
+    risk = spark.createDataFrame(
+        [(1, 1, 5.0, 0)], "account_key long, below_minimum_balance_flag int, credit_utilization_pct double, "
+        "rapid_transaction_count long")
+    days = G.fact_account_balances(accounts, dates, transactions, risk, dt.date(2025, 1, 4), NOW)
+    # Both account rows are open on 3 January, so its transaction counts twice.
+    assert _sorted(days.select(
+        "date_key", "daily_transaction_count", "net_daily_change", "daily_fees", "opening_balance", "closing_balance",
+        "avg_monthly_balance", "min_monthly_balance", "max_monthly_balance", "monthly_transaction_count",
+        "monthly_fees", "days_below_minimum")) == [
+        (1, 0, 0, None, 10, 10, 25, 10, 40, 3, 2, 4), (2, 0, 0, None, 10, 10, 25, 10, 40, 3, 2, 4),
+        (3, 2, 14, 2, 10, 40, 25, 10, 40, 3, 2, 4), (4, 1, -2, None, 40, 40, 25, 10, 40, 3, 2, 4)]
+
+
 def test_customer_lifetime_value(table):
     customers = table(
         "customers", "customer_key customer_segment customer_since_date",

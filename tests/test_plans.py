@@ -58,3 +58,13 @@ def test_checks_scan_each_raw_table_once(spark, data_root):
     report.collect()
     final = report._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
     assert final.count("FileScan parquet") == 6
+
+
+@pytest.mark.parametrize("job", ["fact_account_balances"])
+def test_day_rows_are_neither_sorted_nor_exchanged(spark, data_root, wh, job):
+    from ledgerlake.operators import facts as G
+
+    days = wh.fact_account_balances() if job == "fact_account_balances" else G.account_running_balances(
+        wh.dim_account(), wh.bronze("dates"), wh.bronze("transactions"), wh.clock.as_of)
+    above = _plan(days).partition("Generate explode")[0]
+    assert "Sort" not in above and "Exchange hash" not in above and "Window" not in above
