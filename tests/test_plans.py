@@ -60,7 +60,7 @@ def test_checks_scan_each_raw_table_once(spark, data_root):
     assert final.count("FileScan parquet") == 6
 
 
-@pytest.mark.parametrize("job", ["fact_account_balances"])
+@pytest.mark.parametrize("job", ["fact_account_balances", "account_running_balances"])
 def test_day_rows_are_neither_sorted_nor_exchanged(spark, data_root, wh, job):
     from ledgerlake.operators import facts as G
 
