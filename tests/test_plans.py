@@ -68,3 +68,13 @@ def test_day_rows_are_neither_sorted_nor_exchanged(spark, data_root, wh, job):
         wh.dim_account(), wh.bronze("dates"), wh.bronze("transactions"), wh.clock.as_of)
     above = _plan(days).partition("Generate explode")[0]
     assert "Sort" not in above and "Exchange hash" not in above and "Window" not in above
+
+
+def test_merge_sorts_its_rows_once(spark):
+    from ledgerlake.sources.incremental import merge_pending
+
+    rows = spark.createDataFrame([], "id string, updated_at timestamp, ingestion_timestamp timestamp")
+    stored, pending = (rows.unionByName(spark.range(3).selectExpr(
+        "cast(id as string) id", "current_timestamp() updated_at", "current_timestamp() ingestion_timestamp"))
+        for _ in range(2))
+    assert _plan(merge_pending(stored, pending, "id")).count("- Sort [") == 1
