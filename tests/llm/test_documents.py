@@ -74,6 +74,16 @@ def test_near_duplicates_equal_all_pairs(documents, rows, block):
     assert len(set(want.values())) < len(want)
 
 
+def test_documents_that_meet_through_others_only_are_not_one_group(spark):
+    # Every document meets the next one, so all are connected, but none meets more than two.
+    met = spark.range(1, 41).selectExpr("explode(array(id, id + 1)) AS doc_id", "id AS band", "id AS first")
+    texts = spark.range(1, 42).selectExpr("id AS doc_id", "'a b c d' AS text")
+    members = near_duplicates._candidates(texts, met, near_duplicates.Similarity())
+    assert members.count() == 41
+    assert max(row["count"] for row in members.groupBy("group").count().collect()) <= 2
+
+
+
 @pytest.mark.parametrize("crowd, group_bytes", [(repeated_passages.CROWD, 32 << 20), (3, 32 << 20), (0, 500), (3, 500)])
 def test_repeated_passages_equal_search(documents, rows, crowd, group_bytes, monkeypatch):
     monkeypatch.setattr(repeated_passages, "GROUP_BYTES", group_bytes)
