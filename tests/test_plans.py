@@ -78,3 +78,11 @@ def test_merge_sorts_its_rows_once(spark):
         "cast(id as string) id", "current_timestamp() updated_at", "current_timestamp() ingestion_timestamp"))
         for _ in range(2))
     assert _plan(merge_pending(stored, pending, "id")).count("- Sort [") == 1
+
+
+def test_days_of_the_balance_fact_are_stored_as_differences(spark, tmp_path):
+    days = spark.range(0, 20_000, numPartitions=1).selectExpr(
+        "id div 2000 AS account_key", "20200000 + id % 2000 AS date_key", "date_add(DATE'2020-01-01', int(id % 2000)) AS full_date")
+    stored = Warehouse(spark, "unused", store_dir=str(tmp_path)).stored("gold/fact_account_balances", days)
+    assert stored.exceptAll(days).isEmpty() and stored.count() == 20_000
+    assert sum(path.stat().st_size for path in tmp_path.glob("gold/*/data/*/*.parquet")) < 10_000
