@@ -86,3 +86,20 @@ def test_days_of_the_balance_fact_are_stored_as_differences(spark, tmp_path):
     stored = Warehouse(spark, "unused", store_dir=str(tmp_path)).stored("gold/fact_account_balances", days)
     assert stored.exceptAll(days).isEmpty() and stored.count() == 20_000
     assert sum(path.stat().st_size for path in tmp_path.glob("gold/*/data/*/*.parquet")) < 10_000
+
+
+def test_exchanged_rows_are_freed_when_a_query_ends(spark):
+    import time
+
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def exchanged():
+        files = disk.getAllFiles()
+        return {files.apply(i).getName() for i in range(files.size()) if files.apply(i).getName().endswith(".data")}
+
+    before = exchanged()
+    assert spark.range(1000).repartition(7, "id").selectExpr("sum(id)").first()[0] == 499_500
+    deadline = time.time() + 10
+    while exchanged() - before and time.time() < deadline:
+        time.sleep(0.1)
+    assert not exchanged() - before
