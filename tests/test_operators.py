@@ -4,6 +4,8 @@ equivalences the scale rewrites rely on."""
 from __future__ import annotations
 
 import datetime as dt
+import re
+from collections import Counter
 from decimal import Decimal
 
 import pytest
@@ -117,6 +119,28 @@ def test_point_in_time_boundary_takes_later_version(spark):
     assert [s for _, s in got] == [None, "A", "B"]
 
 
+def test_two_dimensions_are_joined_in_one_exchange_of_the_facts(spark, capsys):
+    day = [dt.datetime(2025, 1, n, tzinfo=dt.timezone.utc) for n in range(1, 10)]
+    facts = spark.createDataFrame(
+        [(n, account, customer, day[n % 9]) for n, (account, customer) in enumerate(
+            (a, c) for a in (1, 2, 3, None) for c in (1, 2, 3, None) for _ in range(5))],
+        "amount long, account_key long, customer_key long, created_at timestamp")
+    # Account 2 and a version of customer 1 come twice, 3 is unknown to both.
+    accounts = spark.createDataFrame([(1, "a"), (2, "b"), (2, "b"), (None, "c")], "account_key long, account_type string")
+    versions = spark.createDataFrame(
+        [(1, day[2], day[5], False, "x"), (1, day[5], None, True, "y"), (1, day[5], None, True, "y"), (2, day[3], day[4], True, None),
+         (None, day[0], None, True, "z")],
+        "customer_key long, valid_from timestamp, valid_to timestamp, is_current boolean, customer_segment string")
+    for current_only in (True, False):
+        args = versions, "customer_key", "created_at", ["customer_segment"], current_only
+        single = point_in_time_join(facts.join(accounts, "account_key", "left"), *args)
+        both = point_in_time_join(facts, *args, beside=accounts, beside_key="account_key")
+        assert Counter(both.select(single.columns).collect()) == Counter(single.collect())
+    both.explain("formatted")
+    exchanges = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert exchanges and sum("amount#" in columns for columns in exchanges) == 1
+
+
 def test_account_day_spine_spans(spark):
     acc = spark.createDataFrame(
         [(1, dt.date(2025, 1, 30), dt.date(2025, 2, 1)), (2, dt.date(2025, 3, 1), dt.date(2025, 2, 1)),
