@@ -10,7 +10,7 @@ from decimal import Decimal
 from pyspark.sql import types as T
 
 from ledgerlake.operators.settlement import exact_medians
-from ledgerlake.operators.statements import STATEMENT_SCHEMA, monthly_movements, update_statements
+from ledgerlake.operators.statements import STATEMENT_SCHEMA, changed_months, monthly_movements, update_statements
 from ledgerlake.sources.months import MonthlyTable
 
 DAY = dt.date
@@ -48,6 +48,19 @@ def test_a_late_transaction_restates_its_month_and_later_ones(spark, scratch):
     assert kept == {1, 2}
 
 
+def test_months_are_compared_without_exchanging_their_statements(spark, capsys):
+    columns = "account_key long, month date, initial_deposit decimal(38,2), money_in decimal(38,2), money_out decimal(38,2)"
+    rows = [(n, DAY(2025, month, 1), Decimal(n), Decimal(5), Decimal(month)) for n in range(9) for month in (1, 2, 3, 4)]
+    # February swaps two values between accounts, March repeats a row, April lacks one.
+    other = [(n, m, d, i + (m.month == 2) * ((n == 1) - (n == 2)), o) for n, m, d, i, o in rows if (n, m.month) != (3, 4)]
+    changed = changed_months(
+        spark.createDataFrame(rows, columns), spark.createDataFrame([*other, rows[2]], columns))
+    assert {r.month.month for r in changed.collect()} == {2, 3, 4}
+    changed.explain("formatted")
+    exchanged = [part.split("\n")[1] for part in capsys.readouterr().out.split(") Exchange")[1:] if "Input" in part[:9]]
+    assert exchanged and not any("account_key" in columns or "money_in" in columns for columns in exchanged)
+
+
 def test_exact_medians_equal_sorted_ones(spark):
     pick = random.Random(7)
     groups = {"ties": [5] * 40 + [9] * 40, "one": [-3], None: [pick.randrange(-2**34, 2**44) for _ in range(501)],
